@@ -226,3 +226,138 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of all five views, with map coverage."""
     index = index_rows(spark, data_dir)
     return views.risk_report(index, geo.mark_mapped(index, tables.country_codes(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- quality
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import quality
+    return quality.duplicate_report(tables.incidents(spark, data_dir))
+
+
+def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import quality
+    return quality.latest_incident_versions(tables.incidents(spark, data_dir))
+
+
+def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import quality
+    return quality.unparseable_values(tables.incidents(spark, data_dir))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import quality
+    return quality.country_name_variants(tables.incidents(spark, data_dir))
+
+
+def feed_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import quality
+    return quality.feed_latency_report(tables.incidents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiles
+
+def _valid(spark, data_dir):
+    return canonical.valid_incidents(tables.incidents(spark, data_dir))
+
+
+def yearly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.yearly_country_totals(_valid(spark, data_dir))
+
+
+def attack_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.attack_type_profile(_valid(spark, data_dir))
+
+
+def weapon_target_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.weapon_target_matrix(_valid(spark, data_dir))
+
+
+def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.group_activity(tables.incidents(spark, data_dir))
+
+
+def top_countries_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.top_countries_by_year(_valid(spark, data_dir), k)
+
+
+def deadliest_incidents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.deadliest_incidents(tables.incidents(spark, data_dir), k)
+
+
+def country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.country_trend(_valid(spark, data_dir))
+
+
+def incident_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import profiles
+    return profiles.incident_geo_grid(tables.incidents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history
+
+def index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import history
+    return history.index_history(_valid(spark, data_dir))
+
+
+def period_comparison(spark: SparkSession, data_dir: str, split_year: int = 2000) -> DataFrame:
+    from riskweave.operators import history
+    return history.period_comparison(_valid(spark, data_dir), split_year)
+
+
+def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
+                       lookback_days: int = 30) -> DataFrame:
+    """Index change from the rows received at or after ``cutoff``.
+
+    Without a cutoff, the last ``lookback_days`` of arrivals are the new rows.
+    """
+    from pyspark.sql import functions as F
+    from riskweave.operators import history
+    raw = tables.incidents(spark, data_dir)
+    if cutoff is None:
+        latest = raw.agg(F.max("received_at")).first()[0]
+        if latest is None:
+            cutoff = F.current_timestamp()
+        else:
+            import datetime as _dt
+            cutoff = F.lit(latest - _dt.timedelta(days=lookback_days))
+    elif not hasattr(cutoff, "_jc"):
+        cutoff = F.lit(cutoff).cast("timestamp")
+    return history.index_change_since(raw, cutoff)
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import approx
+    return approx.approx_distinct_groups(tables.incidents(spark, data_dir))
+
+
+def approx_casualty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import approx
+    return approx.approx_casualty_quantiles(_valid(spark, data_dir))
+
+
+def approx_heavy_countries(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    from riskweave.operators import approx
+    return approx.approx_heavy_countries(_valid(spark, data_dir), min_share)
+
+
+# ---------------------------------------------------------------- view requests
+
+def view_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import requests
+    return requests.view_request_details(tables.view_requests(spark, data_dir), index_rows(spark, data_dir))
+
+
+def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riskweave.operators import requests
+    return requests.view_request_rankings(tables.view_requests(spark, data_dir), index_rows(spark, data_dir))
