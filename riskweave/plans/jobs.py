@@ -361,3 +361,42 @@ def view_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskweave.operators import requests
     return requests.view_request_rankings(tables.view_requests(spark, data_dir), index_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- exported CSV files
+
+def run_file_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse exported CSV lines once, write the parsed records, quarantine the malformed.
+
+    Returns (well-formed records, per-file audit).  Parsed records are written
+    to ``{out_dir}/parsed`` so both outputs read them instead of reparsing,
+    and malformed records go to ``{out_dir}/quarantine``.
+    """
+    from riskweave.sources import exports
+    exports.parse_records(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    exports.malformed_records(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    audit = exports.file_audit(lines, parsed)
+    return exports.well_formed_records(parsed), audit
+
+
+def ingest_incident_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Well-formed records of the exported files, malformed ones set aside."""
+    out = out_dir or config.run_dir(spark, "ingest")
+    good, _ = run_file_ingest(spark, tables.incident_files(spark, data_dir), out)
+    return good
+
+
+def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported file: header problems, records read, malformed records and empty lines."""
+    from riskweave.sources import exports
+    lines = tables.incident_files(spark, data_dir)
+    return exports.file_audit(lines, exports.parse_records(lines))
+
+
+def safety_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exported files to the ranked index: ingest, quarantine, clean, score, write."""
+    from riskweave.schema import EXPORT_COLUMNS
+    out = out_dir or config.run_dir(spark, "from_files")
+    good, _ = run_file_ingest(spark, tables.incident_files(spark, data_dir), f"{out}/ingest")
+    return run_index_job(spark, good.select(*EXPORT_COLUMNS), f"{out}/index")
