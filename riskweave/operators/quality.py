@@ -55,14 +55,14 @@ def latest_incident_versions(raw: DataFrame) -> DataFrame:
     rows derive them (after the space trim and lenient parse), without the
     validity filter; ``versions`` counts distinct whole raw rows of the id.
     """
-    rows = cleaned_rows(raw)
+    rows = cleaned_rows(raw.withColumn(DIGEST, row_digest(raw)))
     derived = rows.select(
         "eventid", "received_at",
         label_or_unknown("country_txt").alias("country"),
         digits_int("iyear", strip=True).alias("year"),
         F.when(F.col("nkill") >= 0, F.col("nkill")).otherwise(F.lit(0)).alias("nkill"),
         F.when(F.col("nwound") >= 0, F.col("nwound")).otherwise(F.lit(0)).alias("nwound"),
-        row_digest(raw).alias(DIGEST))
+        DIGEST)
     versions = derived.dropDuplicates([DIGEST])
     latest = F.max_by(F.struct("country", "year", "nkill", "nwound"), "received_at")
     return (versions.groupBy("eventid")

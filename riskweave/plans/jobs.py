@@ -400,3 +400,17 @@ def safety_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | N
     out = out_dir or config.run_dir(spark, "from_files")
     good, _ = run_file_ingest(spark, tables.incident_files(spark, data_dir), f"{out}/ingest")
     return run_index_job(spark, good.select(*EXPORT_COLUMNS), f"{out}/index")
+
+
+# ---------------------------------------------------------------- models
+
+def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out success probabilities from a logistic regression on incident attributes."""
+    from riskweave.operators import models
+    return models.success_model(tables.incidents(spark, data_dir))
+
+
+def country_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Countries grouped by k-means on their incident profiles."""
+    from riskweave.operators import models
+    return models.country_risk_clusters(_valid(spark, data_dir), k)
