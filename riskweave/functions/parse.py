@@ -64,26 +64,21 @@ def label_or_unknown(c: str | Column) -> Column:
     return F.when(v.isNull() | (v == ""), F.lit(UNKNOWN)).otherwise(v)
 
 
-def _encode(c: Column, dtype: T.DataType) -> Column:
-    """Injective text form of one value: '<length>:<text>' or 'N' for null."""
-    if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
-        text = F.unix_micros(c).cast("string") if isinstance(dtype, T.TimestampType) \
-            else F.unix_micros(c.cast("timestamp")).cast("string")
-    elif isinstance(dtype, T.StringType):
-        text = c
-    else:
-        text = c.cast("string")
-    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
-
-
 def row_digest(df, columns=None) -> Column:
-    """SHA-256 digest (32 bytes) of the listed columns, nulls distinct from any value.
-
-    Rows with equal digests are equal in every listed column (up to SHA-256
-    collisions), so a distinct on the digest replaces a distinct on wide rows:
-    the shuffle carries 32 bytes instead of long free-text values.
+    """128-bit fingerprint of the listed columns (all by default), nulls included.
+
+    Two xxHash64 chains over the typed values and their null flags (one in
+    column order, one in reverse) form the fingerprint; each value is hashed as a unit, so
+    ('ab', 'c') and ('a', 'bc') differ.  A distinct on the fingerprint
+    replaces a distinct on wide rows: a shuffle carries 16 bytes instead of
+    long free-text values.  Two distinct rows share a fingerprint with
+    probability about n^2 / 2^129 for n rows.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    names = list(columns) if columns is not None else list(fields)
-    parts = [_encode(F.col(n), fields[n]) for n in names]
-    return F.unhex(F.sha2(F.concat_ws("|", *parts), 256))
+    names = list(columns) if columns is not None else list(df.columns)
+    if not names:
+        return F.struct(F.lit(0).cast("bigint").alias("h1"), F.lit(0).cast("bigint").alias("h2"))
+    cols = [F.col(f"`{n}`") for n in names]
+    # Spark's hashes skip nulls, so each value's null flag is hashed too.
+    flags = [c.isNull() for c in cols]
+    return F.struct(F.xxhash64(F.lit(1), *flags, *cols).alias("h1"),
+                    F.xxhash64(F.lit(2), *reversed(flags), *reversed(cols)).alias("h2"))

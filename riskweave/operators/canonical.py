@@ -57,13 +57,15 @@ def distinct_valid_rows(raw: DataFrame, extra: Mapping[str, Column] | None = Non
     """Canonical columns (plus ``extra``) of the distinct cleaned rows that are valid.
 
     The validity filter is a function of the row, so it runs before the
-    distinct and shrinks the shuffle; the distinct itself is on a digest of the
-    whole cleaned row, so free text never crosses the network.
+    distinct and shrinks the shuffle.  The distinct groups by the projected
+    columns plus a fingerprint of the whole cleaned row (the projection is a
+    function of the row, so this is a distinct on the row): a hash aggregate
+    with map-side partial aggregation, and free text never crosses the network.
     """
     rows = cleaned_rows(raw)
     cols = {**canonical_columns(), **(extra or {})}
     projected = rows.select(*[e.alias(n) for n, e in cols.items()], row_digest(rows).alias(DIGEST))
-    return projected.filter(is_valid()).dropDuplicates([DIGEST]).drop(DIGEST)
+    return projected.filter(is_valid()).dropDuplicates().drop(DIGEST)
 
 
 def valid_incidents(raw: DataFrame) -> DataFrame:

@@ -46,9 +46,28 @@ def fill_defaults(df: DataFrame, cols: Iterable[str] = ZERO_FILL_COLUMNS, value:
     return df.fillna(value, subset=present) if present else df
 
 
-def cleaned_rows(raw: DataFrame) -> DataFrame:
-    """Trim, parse and fill each raw row; repeats are still present."""
-    return fill_defaults(coerce_ints(trim_columns(raw)))
+def cleaned_rows(raw: DataFrame, lenient: Iterable[str] = LENIENT_INT_COLUMNS,
+                 zero_fill: Iterable[str] = ZERO_FILL_COLUMNS) -> DataFrame:
+    """Trim, parse and fill each raw row in one projection; repeats are still present.
+
+    Equivalent to ``fill_defaults(coerce_ints(trim_columns(raw)))``.  The
+    lenient parse strips all surrounding whitespace itself, so it reads the
+    raw value directly.
+    """
+    lenient, zero_fill = set(lenient), set(zero_fill)
+    out = []
+    for f in raw.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.name in lenient:
+            e = lenient_int(c)
+            if f.name in zero_fill:
+                e = F.coalesce(e, F.lit(0))
+        elif isinstance(f.dataType, T.StringType):
+            e = space_trim(c)
+        else:
+            e = c
+        out.append(e.alias(f.name))
+    return raw.select(*out)
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -59,12 +78,12 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def deduplicate_keeping(df: DataFrame, keep: Iterable[str | F.Column]) -> DataFrame:
     """Distinct whole rows of ``df``, projected on ``keep`` (multiplicity of the projection kept).
 
-    The distinct is taken on a SHA-256 digest of the whole row, so only the
-    digest and the kept columns are shuffled, never the wide free text.
+    The distinct is taken on the kept columns plus a fingerprint of the whole
+    row, so only those are shuffled, never the wide free text.
     """
     keep = list(keep)
     return (df.select(*keep, row_digest(df).alias(DIGEST))
-              .dropDuplicates([DIGEST])
+              .dropDuplicates()
               .drop(DIGEST))
 
 

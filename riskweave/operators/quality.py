@@ -1,8 +1,8 @@
 """Data-quality reports over the raw incident feed.
 
 Each report is one or two hash aggregations.  Where whole rows must be
-compared, a SHA-256 digest of the row stands in for it, so a shuffle carries
-32 bytes instead of the free text, and exact copies collapse map-side before
+compared, a 128-bit fingerprint of the row stands in for it, so a shuffle
+carries 16 bytes instead of the free text, and exact copies collapse map-side before
 any shuffle (a group of copies holding a third of all rows costs nothing).
 """
 
@@ -63,7 +63,7 @@ def latest_incident_versions(raw: DataFrame) -> DataFrame:
         F.when(F.col("nkill") >= 0, F.col("nkill")).otherwise(F.lit(0)).alias("nkill"),
         F.when(F.col("nwound") >= 0, F.col("nwound")).otherwise(F.lit(0)).alias("nwound"),
         DIGEST)
-    versions = derived.dropDuplicates([DIGEST])
+    versions = derived.dropDuplicates()
     latest = F.max_by(F.struct("country", "year", "nkill", "nwound"), "received_at")
     return (versions.groupBy("eventid")
                     .agg(F.max("received_at").alias("receivedAt"), latest.alias("_v"),

@@ -77,22 +77,17 @@ def score_totals(totals: DataFrame, key: str = "country",
     w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
     n = F.col("totalIncidents")
     n_guarded = F.when(n == 0, F.lit(1)).otherwise(n)
-    scored = (totals
-        .withColumn("_maxN", _max_or_one("totalIncidents", w))
-        .withColumn("_maxK", _max_or_one("totalKilled", w))
-        .withColumn("_maxW", _max_or_one("totalWounded", w))
-        .withColumn("_incidentScore", (F.lit(1) - n / F.col("_maxN")) * F.lit(wN))
-        .withColumn("_fatalityScore", (F.lit(1) - F.col("totalKilled") / F.col("_maxK")) * F.lit(wK))
-        .withColumn("_injuryScore", (F.lit(1) - F.col("totalWounded") / F.col("_maxW")) * F.lit(wW))
-        .withColumn("_successScore", (F.lit(1) - F.col("successfulAttacks") / n_guarded) * F.lit(wS))
-        .withColumn("safetyIndex", F.round(
-            F.col("_incidentScore") + F.col("_fatalityScore")
-            + F.col("_injuryScore") + F.col("_successScore"), 2))
-        .withColumn("casualties", F.col("totalKilled") + F.col("totalWounded"))
-        .withColumn("attackSuccessRate",
-                    F.round(F.col("successfulAttacks") / n_guarded * F.lit(100), 2))
-        .withColumn("riskLevel", risk_level(F.col("safetyIndex"), thresholds))
-        .withColumn("colorCode", color_code(F.col("riskLevel"))))
+    incident = (F.lit(1) - n / _max_or_one("totalIncidents", w)) * F.lit(wN)
+    fatality = (F.lit(1) - F.col("totalKilled") / _max_or_one("totalKilled", w)) * F.lit(wK)
+    injury = (F.lit(1) - F.col("totalWounded") / _max_or_one("totalWounded", w)) * F.lit(wW)
+    success = (F.lit(1) - F.col("successfulAttacks") / n_guarded) * F.lit(wS)
+    scored = totals.select(
+        "*",
+        F.round(incident + fatality + injury + success, 2).alias("safetyIndex"),
+        (F.col("totalKilled") + F.col("totalWounded")).alias("casualties"),
+        F.round(F.col("successfulAttacks") / n_guarded * F.lit(100), 2).alias("attackSuccessRate"))
+    level = risk_level(F.col("safetyIndex"), thresholds)
+    scored = scored.select("*", level.alias("riskLevel"), color_code(level).alias("colorCode"))
     cols = [key] + list(INDEX_COLUMNS[1:])
     return scored.select(*partition_by, *cols)
 

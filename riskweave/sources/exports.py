@@ -110,7 +110,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     def value(name: str) -> Column:
         pos = F.array_position("names", name)
-        v = F.when(pos > 0, F.element_at("fields", F.greatest(pos, F.lit(1)).cast("int")))
+        v = F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1)).cast("int")))
         return F.when(v != "", v)
 
     return joined.select("file_name", "line_no", "record", well_formed.alias("wellFormed"),

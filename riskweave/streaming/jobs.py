@@ -6,9 +6,9 @@ stopped and restarted at any point: Spark's checkpoint fixes which files
 make up each micro-batch, state stores hold repeat-removal digests and
 running aggregates, and sinks are idempotent per batch id.
 
-Repeats are removed with streaming ``dropDuplicates`` on the 32-byte SHA-256
-digest of the cleaned row, so the state holds digests, not rows, and a repeat
-arriving weeks later is still recognised.
+Repeats are removed with streaming ``dropDuplicates`` on the 128-bit
+fingerprint of the cleaned row, so the state holds 16-byte keys, not rows,
+and a repeat arriving weeks later is still recognised.
 """
 
 from __future__ import annotations
