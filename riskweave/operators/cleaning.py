@@ -143,3 +143,8 @@ def cleaning_audit(spark, raw_rows: int, raw_columns: int, cleaned_rows_: int) -
     return spark.createDataFrame(
         [(raw_rows, raw_columns, cleaned_rows_)],
         "rawRows bigint, rawColumns int, cleanedRows bigint")
+
+
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Strip surrounding whitespace from column names."""
+    return df.toDF(*[c.strip() for c in df.columns])
