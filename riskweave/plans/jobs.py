@@ -18,7 +18,7 @@ from riskweave.operators import canonical, cleaning, geo, scoring, views
 from riskweave.schema import (
     DEFAULT_THRESHOLDS,
     DEFAULT_WEIGHTS,
-    FREE_TEXT_COLUMNS,
+    CLEANING_DROP_COLUMNS,
     INDEX_COLUMNS,
     LENIENT_INT_COLUMNS,
 )
@@ -64,7 +64,7 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     empty columns, one distinct writes the cleaned rows.  The cleaned row count
     is taken from the written folder.  Returns (cleaned rows read back, audit).
     """
-    drop = tuple(FREE_TEXT_COLUMNS if drop is None else drop)
+    drop = tuple(CLEANING_DROP_COLUMNS if drop is None else drop)
     rows = cleaning.cleaned_rows(raw)
     profile = cleaning.non_null_counts(rows).collect()
     raw_rows = profile[0]["rows"] if profile else 0

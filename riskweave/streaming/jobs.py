@@ -22,7 +22,7 @@ from riskweave.operators import scoring
 from riskweave.operators.canonical import canonical_columns, is_valid
 from riskweave.operators.cleaning import DIGEST, cleaned_rows
 from riskweave.operators.quality import DAY_MICROS
-from riskweave.schema import FREE_TEXT_COLUMNS
+from riskweave.schema import CLEANING_DROP_COLUMNS
 from riskweave.streaming import tables as st
 
 HOUR_SECONDS = 3600
@@ -67,10 +67,11 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool)
 
 
 def stream_clean_incidents(stream: DataFrame, out_dir: str, checkpoint: str,
-                           drop=FREE_TEXT_COLUMNS, available_now: bool = True) -> StreamingQuery:
+                           drop=CLEANING_DROP_COLUMNS, available_now: bool = True) -> StreamingQuery:
     """Append distinct cleaned rows to a Parquet table folder (exactly once per row).
 
-    Output columns are fixed in advance: every input column except ``drop``;
+    Output columns are fixed in advance: every input column except ``drop``
+    (free text, citations and the contributing collection's name);
     no column is dropped for being empty.  Rows that differed only in
     dropped text appear once per distinct text.
     """
