@@ -414,3 +414,17 @@ def country_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     """Countries grouped by k-means on their incident profiles."""
     from riskweave.operators import models
     return models.country_risk_clusters(_valid(spark, data_dir), k)
+
+
+# ---------------------------------------------------------------- audits
+
+def cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the cleaning job and report raw rows, raw columns and cleaned rows."""
+    out = out_dir or config.run_dir(spark, "cleaned")
+    _, audit = run_cleaning_job(spark, tables.incidents(spark, data_dir), out)
+    return audit
+
+
+def map_coverage(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Mapped, unmapped and all countries of a view, as the map title reports them."""
+    return geo.map_coverage(_view(spark, data_dir, level), tables.country_codes(spark, data_dir))
