@@ -16,7 +16,6 @@ from riskweave.schema import UNKNOWN
 # values are compared or parsed (tabs, line breaks, carriage returns, spaces).
 CONTROL_WHITESPACE = "".join(chr(i) for i in range(0x21))
 
-_SIGNED_DIGITS = r"^([+-]?[0-9]+)\z"
 _DIGITS_WITH_LINE_BREAK = r"^([0-9]+)(?:\r\n|\n|\r)?\z"
 _DIGITS = r"^([0-9]+)\z"
 
@@ -41,8 +40,10 @@ def lenient_int(c: str | Column) -> Column:
     '7', ' 7 ', '+5', '-99' parse; '3.0', '1e2', '1,000', 'abc', '' and values
     outside the 32-bit range become null.
     """
-    digits = F.regexp_extract(strip_ws(c), _SIGNED_DIGITS, 1)
-    return digits.try_cast(T.IntegerType())
+    # After stripping, Spark's TRY cast accepts exactly an optional sign and
+    # ASCII digits within range (no decimal point, exponent or separators),
+    # which is the rule above, without a regular expression per value.
+    return strip_ws(c).try_cast(T.IntegerType())
 
 
 def digits_int(c: str | Column, strip: bool = False) -> Column:

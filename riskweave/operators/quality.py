@@ -32,12 +32,11 @@ def deduplication_report(raw: DataFrame) -> DataFrame:
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Incident ids with more than one raw row, and how their copies differ."""
+    # country_txt, nkill and received_at are part of the row, so grouping by
+    # them as well as the fingerprint keeps this a hash aggregate.
     copies = (raw.select("eventid", "country_txt", "nkill", "received_at", row_digest(raw).alias(DIGEST))
-                 .groupBy("eventid", DIGEST)
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.first("country_txt").alias("country_txt"),
-                      F.first("nkill").alias("nkill"),
-                      F.first("received_at").alias("received_at")))
+                 .groupBy("eventid", DIGEST, "country_txt", "nkill", "received_at")
+                 .agg(F.count(F.lit(1)).alias("n")))
     return (copies.groupBy("eventid")
                   .agg(F.sum("n").cast("bigint").alias("rows"),
                        F.count(F.lit(1)).alias("distinctRows"),

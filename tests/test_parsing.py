@@ -41,3 +41,31 @@ def test_parsers_stay_in_codegen(spark):
     df = spark.range(3).select(F.col("id").cast("string").alias("s"))
     plan = df.select(lenient_int("s"), digits_int("s"))._jdf.queryExecution().executedPlan().toString()
     assert "*(" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _lenient_rule(v):
+    if v is None:
+        return None
+    s = v.strip("".join(chr(i) for i in range(33)))
+    body = s[1:] if s[:1] in "+-" else s
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    n = int(s)
+    return n if -2**31 <= n < 2**31 else None
+
+
+def test_lenient_int_follows_sign_and_digits_rule(spark):
+    from hypothesis import given, settings, strategies as st
+    alphabet = st.sampled_from(list("0123456789+-. e,\t\n\r_x") + [" ", "٣", "７", "\x00"])
+    samples = []
+
+    @settings(max_examples=3000, database=None)
+    @given(st.text(alphabet=alphabet, max_size=14))
+    def collect(v):
+        samples.append(v)
+
+    collect()
+    samples += ["2147483647", "2147483648", "-2147483648", "-2147483649", "00000000000000000007", "3.", ".5"]
+    df = spark.createDataFrame([(v,) for v in samples], "s string")
+    got = [r[0] for r in df.select(lenient_int("s")).collect()]
+    assert got == [_lenient_rule(v) for v in samples]
