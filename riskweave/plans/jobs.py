@@ -62,17 +62,21 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
 
     Two passes over the input: one aggregation finds the row count and the
     empty columns, one distinct writes the cleaned rows.  The cleaned row count
-    is taken from the written folder.  Returns (cleaned rows read back, audit).
+    is observed while writing, so no third pass is needed.  Returns (cleaned
+    rows read back from the folder, audit).
     """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
     drop = tuple(CLEANING_DROP_COLUMNS if drop is None else drop)
     rows = cleaning.cleaned_rows(raw)
     profile = cleaning.non_null_counts(rows).collect()
     raw_rows = profile[0]["rows"] if profile else 0
     empty = [r["column_name"] for r in profile if r["empty"]]
     cleaned = cleaning.clean_incidents(raw, drop=drop, empty=empty)
-    csv_io.write_cleaned(cleaned, out_dir)
+    written = Observation("cleaned")
+    csv_io.write_cleaned(cleaned.observe(written, F.count(F.lit(1)).alias("rows")), out_dir)
     back = csv_io.read_csv_folder(spark, out_dir, cleaned.schema)
-    cleaned_rows = back.count()
+    cleaned_rows = written.get["rows"]
     audit = cleaning.cleaning_audit(spark, raw_rows, len(raw.columns), cleaned_rows)
     log.info("cleaning: %d raw rows, %d raw columns, %d cleaned rows -> %s",
              raw_rows, len(raw.columns), cleaned_rows, out_dir)
