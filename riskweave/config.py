@@ -31,3 +31,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     return f"{shared_dir(spark)}/riskweave/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small results (one row per country) that several later steps
+    read: they read the checkpoint files instead of recomputing from the raw
+    scan, and a lost executor does not force a recomputation either.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

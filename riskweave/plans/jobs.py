@@ -181,7 +181,7 @@ def _view(spark, data_dir, level):
 
 def country_detail(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """The detail card of one country; by default the safest country of the index."""
-    index = index_rows(spark, data_dir)
+    index = config.materialize(index_rows(spark, data_dir))
     if country is None:
         first = views.safest_country(index).collect()
         if not first:
@@ -358,13 +358,17 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str, min_share: float
 # ---------------------------------------------------------------- view requests
 
 def view_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests validated and answered from the index, computed once and broadcast."""
     from riskweave.operators import requests
-    return requests.view_request_details(tables.view_requests(spark, data_dir), index_rows(spark, data_dir))
+    index = config.materialize(index_rows(spark, data_dir))
+    return requests.view_request_details(tables.view_requests(spark, data_dir), index)
 
 
 def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking rows of every valid request, from the index computed once and broadcast."""
     from riskweave.operators import requests
-    return requests.view_request_rankings(tables.view_requests(spark, data_dir), index_rows(spark, data_dir))
+    index = config.materialize(index_rows(spark, data_dir))
+    return requests.view_request_rankings(tables.view_requests(spark, data_dir), index)
 
 
 # ---------------------------------------------------------------- exported CSV files
