@@ -102,7 +102,8 @@ def country_trend(valid: DataFrame) -> DataFrame:
     sxx = (n - 1) * n * (2 * n - 1) / 6
     sy = F.col("incidents").cast("double")
     sxy = (F.col("_sxy_abs") - F.col("firstYear").cast("bigint") * F.col("incidents")).cast("double")
-    slope = (n * sxy - sx * sy) / (n * sxx - sx * sx)
+    # Adding 0.0 turns a negative zero into zero.
+    slope = (n * sxy - sx * sy) / (n * sxx - sx * sx) + F.lit(0.0)
     return per.select("country", "firstYear", "lastYear", "incidents",
                       F.when(F.col("firstYear") == F.col("lastYear"), F.lit(None).cast("double"))
                        .otherwise(slope).alias("slope"))

@@ -98,15 +98,19 @@ def _round2(expr: str) -> str:
 
 
 def _index_from_totals(totals_sql: str, key: str = "country",
-                       weights=(30.0, 40.0, 20.0, 10.0), thresholds=(75, 50, 25)) -> str:
+                       weights=(30.0, 40.0, 20.0, 10.0), thresholds=(75, 50, 25),
+                       partition: str | None = None, order: bool = True) -> str:
     wn, wk, ww, ws = weights
     lo, mo, hi = thresholds
+    over = f"OVER (PARTITION BY {partition})" if partition else "OVER ()"
+    lead = f"{partition}, " if partition else ""
+    tail = f"ORDER BY safetyIndex DESC, {key}" if order else ""
     return f"""
 WITH t AS ({totals_sql}),
 m AS (SELECT t.*,
-             (CASE WHEN max(totalIncidents) OVER () = 0 THEN 1 ELSE max(totalIncidents) OVER () END)::DOUBLE AS mn,
-             (CASE WHEN max(totalKilled) OVER () = 0 THEN 1 ELSE max(totalKilled) OVER () END)::DOUBLE AS mk,
-             (CASE WHEN max(totalWounded) OVER () = 0 THEN 1 ELSE max(totalWounded) OVER () END)::DOUBLE AS mw,
+             (CASE WHEN max(totalIncidents) {over} = 0 THEN 1 ELSE max(totalIncidents) {over} END)::DOUBLE AS mn,
+             (CASE WHEN max(totalKilled) {over} = 0 THEN 1 ELSE max(totalKilled) {over} END)::DOUBLE AS mk,
+             (CASE WHEN max(totalWounded) {over} = 0 THEN 1 ELSE max(totalWounded) {over} END)::DOUBLE AS mw,
              (CASE WHEN totalIncidents = 0 THEN 1 ELSE totalIncidents END)::DOUBLE AS ng
       FROM t),
 s AS (SELECT m.*,
@@ -117,14 +121,14 @@ s AS (SELECT m.*,
 b AS (SELECT s.*, CASE WHEN safetyIndex > {lo} THEN 'Low' WHEN safetyIndex > {mo} THEN 'Moderate'
                       WHEN safetyIndex > {hi} THEN 'High' ELSE 'Critical' END AS riskLevel
       FROM s)
-SELECT {key}, safetyIndex, riskLevel,
+SELECT {lead}{key}, safetyIndex, riskLevel,
        CASE riskLevel WHEN 'Critical' THEN '#FF0000' WHEN 'High' THEN '#FFA500'
                       WHEN 'Moderate' THEN '#FFFF00' ELSE '#008000' END AS colorCode,
        totalIncidents, totalKilled, totalWounded,
        (totalKilled + totalWounded)::BIGINT AS casualties, attackSuccessRate,
        successfulAttacks, suicideAttacks, propertyDamage
 FROM b
-ORDER BY safetyIndex DESC, {key}
+{tail}
 """
 
 
@@ -255,4 +259,157 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*)::BIGINT AS ro
 FROM incidents GROUP BY 1
 """
 
+
+
+def _valid_with(extra: str) -> str:
+    """Canonical columns plus ``extra`` expressions of the distinct cleaned valid rows."""
+    return f"""
+SELECT * FROM (
+  SELECT {_CANONICAL}, {extra}
+  FROM (SELECT DISTINCT * FROM ({CLEANED_ROWS})))
+WHERE country <> 'Unknown' AND year > 0
+"""
+
+
+GROUP_ACTIVITY = f"""
+SELECT groupName, count(*)::BIGINT AS incidents, count(DISTINCT country)::BIGINT AS countries,
+       sum(nkill)::BIGINT AS killed, sum(nwound)::BIGINT AS wounded,
+       min(year)::INTEGER AS firstYear, max(year)::INTEGER AS lastYear
+FROM ({_valid_with(_label('gname') + ' AS groupName')})
+GROUP BY groupName
+"""
+
+DEADLIEST_INCIDENTS = f"""
+WITH v AS ({_valid_with('eventid')}),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY eventid
+            ORDER BY nkill + nwound DESC, country DESC, year DESC, nkill DESC, nwound DESC) AS k
+  FROM v)
+SELECT eventid, country, year, nkill, nwound, (nkill + nwound)::BIGINT AS casualties
+FROM best WHERE k = 1
+ORDER BY casualties DESC, eventid
+LIMIT 100
+"""
+
+
+def _coordinate(c: str, bound: int) -> str:
+    t = _ws(c)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"AND abs(TRY_CAST({t} AS DOUBLE)) <= {bound} THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+INCIDENT_GEO_GRID = f"""
+SELECT floor(lat)::INTEGER AS latCell, floor(lon)::INTEGER AS lonCell,
+       count(*)::BIGINT AS incidents, sum(nkill + nwound)::BIGINT AS casualties
+FROM ({_valid_with(_coordinate('latitude', 90) + ' AS lat, ' + _coordinate('longitude', 180) + ' AS lon')})
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_REPORT = """
+WITH r AS (SELECT eventid, count(*)::BIGINT AS rows,
+                  count(DISTINCT country_txt)::BIGINT AS countryTexts,
+                  count(DISTINCT nkill)::BIGINT AS nkillValues,
+                  min(received_at) AS firstReceived, max(received_at) AS lastReceived
+           FROM incidents GROUP BY eventid HAVING count(*) > 1),
+d AS (SELECT eventid, count(*)::BIGINT AS distinctRows FROM (SELECT DISTINCT * FROM incidents) GROUP BY eventid)
+SELECT r.eventid, rows, distinctRows, countryTexts, nkillValues, firstReceived, lastReceived
+FROM r JOIN d USING (eventid)
+"""
+
+UNPARSEABLE_VALUES = "SELECT column_name, raw_value, count(*)::BIGINT AS rows FROM (" + " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, {c} AS raw_value FROM incidents WHERE {c} IS NOT NULL AND {_lenient(c)} IS NULL"
+     for c in LENIENT_INT_COLUMNS]
+    + [f"SELECT '{c}' AS column_name, {c} AS raw_value FROM incidents WHERE {c} IS NOT NULL AND NOT "
+       f"coalesce(regexp_full_match({_ws(c)}, '[0-9]+') AND TRY_CAST({_ws(c)} AS INTEGER) IS NOT NULL, false)"
+       for c in ("iyear", "success", "suicide")]) + ") GROUP BY column_name, raw_value"
+
+COUNTRY_TREND = f"""
+WITH y AS (SELECT country, year, count(*) AS c FROM ({VALID_INCIDENTS}) GROUP BY country, year),
+p AS (SELECT country, min(year) AS a, max(year) AS b FROM y GROUP BY country),
+grid AS (SELECT p.country, unnest(generate_series(p.a, p.b)) AS year FROM p),
+filled AS (SELECT g.country, g.year, coalesce(y.c, 0) AS c FROM grid g LEFT JOIN y USING (country, year))
+SELECT country, min(year)::INTEGER AS firstYear, max(year)::INTEGER AS lastYear, sum(c)::BIGINT AS incidents,
+       CASE WHEN min(year) = max(year) THEN NULL ELSE regr_slope(c, year) + 0.0 END AS slope
+FROM filled GROUP BY country
+"""
+
+_TOTAL_SUMS = """count(*)::BIGINT AS totalIncidents,
+       coalesce(sum(nkill), 0)::BIGINT AS totalKilled,
+       coalesce(sum(nwound), 0)::BIGINT AS totalWounded,
+       coalesce(sum(success), 0)::BIGINT AS successfulAttacks,
+       coalesce(sum(suicide), 0)::BIGINT AS suicideAttacks,
+       coalesce(sum(propertyDamage), 0)::BIGINT AS propertyDamage"""
+
+INDEX_HISTORY = f"""
+WITH v AS ({VALID_INCIDENTS}),
+yrs AS (SELECT DISTINCT year AS asOfYear FROM v),
+t AS (SELECT y.asOfYear, v.country, {_TOTAL_SUMS}
+      FROM yrs y JOIN v ON v.year <= y.asOfYear GROUP BY y.asOfYear, v.country),
+i AS ({_index_from_totals('SELECT * FROM t', partition='asOfYear', order=False)})
+SELECT asOfYear, country, safetyIndex, riskLevel, totalIncidents, casualties FROM i
+"""
+
+PERIOD_COMPARISON = f"""
+WITH v AS ({VALID_INCIDENTS}),
+t AS (SELECT CASE WHEN year < 2000 THEN 'before' ELSE 'after' END AS period, country, {_TOTAL_SUMS}
+      FROM v GROUP BY 1, 2),
+i AS ({_index_from_totals('SELECT * FROM t', partition='period', order=False)}),
+r AS (SELECT period, country, safetyIndex,
+             rank() OVER (PARTITION BY period ORDER BY safetyIndex DESC)::INTEGER AS rk FROM i),
+b AS (SELECT * FROM r WHERE period = 'before'),
+a AS (SELECT * FROM r WHERE period = 'after')
+SELECT coalesce(b.country, a.country) AS country, b.safetyIndex AS indexBefore, a.safetyIndex AS indexAfter,
+       b.rk AS rankBefore, a.rk AS rankAfter, a.safetyIndex - b.safetyIndex AS change
+FROM b FULL OUTER JOIN a ON a.country = b.country
+"""
+
+INDEX_CHANGE_SINCE = f"""
+WITH cut AS (SELECT max(received_at) - INTERVAL 720 HOUR AS c FROM incidents),
+v AS ({_valid_with('received_at < (SELECT c FROM cut) AS early')}),
+t AS (SELECT 'after' AS scenario, country, {_TOTAL_SUMS} FROM v GROUP BY country
+      UNION ALL
+      SELECT 'before' AS scenario, country, {_TOTAL_SUMS} FROM v WHERE early GROUP BY country),
+i AS ({_index_from_totals('SELECT * FROM t', partition='scenario', order=False)}),
+b AS (SELECT * FROM i WHERE scenario = 'before'),
+a AS (SELECT * FROM i WHERE scenario = 'after')
+SELECT coalesce(b.country, a.country) AS country, b.safetyIndex AS indexBefore, a.safetyIndex AS indexAfter,
+       b.riskLevel AS bandBefore, a.riskLevel AS bandAfter, b.riskLevel IS DISTINCT FROM a.riskLevel AS bandChanged
+FROM b FULL OUTER JOIN a ON a.country = b.country
+"""
+
+APPROX_HEAVY_COUNTRIES = f"""
+WITH v AS ({VALID_INCIDENTS})
+SELECT country, count(*)::DOUBLE AS estimatedIncidents FROM v GROUP BY country
+HAVING count(*) >= (SELECT count(*) FROM v) * 0.01
+"""
+
+_REQUESTS = f"""
+SELECT request_id, {_ws('country')} AS key,
+       CASE WHEN {_ws('risk_level')} IN ('All', 'Low', 'Moderate', 'High', 'Critical') THEN {_ws('risk_level')} END AS level,
+       CASE WHEN {_ws('top_n')} = 'All' OR (regexp_full_match({_ws('top_n')}, '[0-9]+')
+                 AND TRY_CAST({_ws('top_n')} AS BIGINT) BETWEEN 5 AND 50) THEN {_ws('top_n')} END AS n
+FROM view_requests
+"""
+
+VIEW_REQUEST_DETAILS = f"""
+WITH q AS ({_REQUESTS}), idx AS ({SAFETY_INDEX})
+SELECT q.request_id, q.level, q.n, (q.level IS NOT NULL AND q.n IS NOT NULL) AS valid,
+       idx.country, idx.safetyIndex, idx.riskLevel,
+       coalesce(idx.country IS NOT NULL AND (q.level = 'All' OR idx.riskLevel = q.level), false) AS inView
+FROM q LEFT JOIN idx ON idx.country = q.key
+"""
+
+VIEW_REQUEST_RANKINGS = f"""
+WITH q AS (SELECT * FROM ({_REQUESTS}) WHERE level IS NOT NULL AND n IS NOT NULL),
+idx AS ({SAFETY_INDEX}),
+v AS (SELECT 'All' AS view, country, safetyIndex FROM idx
+      UNION ALL SELECT riskLevel AS view, country, safetyIndex FROM idx),
+r AS (SELECT *, row_number() OVER (PARTITION BY view ORDER BY safetyIndex DESC, country) AS d,
+                row_number() OVER (PARTITION BY view ORDER BY safetyIndex, country) AS a FROM v)
+SELECT q.request_id, (CASE WHEN q.n = 'All' THEN r.a ELSE r.d END)::INTEGER AS position, r.country, r.safetyIndex
+FROM q JOIN r ON r.view = q.level
+WHERE q.n = 'All' OR r.d <= CAST(q.n AS BIGINT)
+"""
+
 __all__ = [n for n in dir() if n.isupper()]

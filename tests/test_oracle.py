@@ -34,6 +34,18 @@ PAIRS = {
     "weapon_target_matrix": (jobs.weapon_target_matrix, sql.WEAPON_TARGET_MATRIX),
     "top_countries_by_year": (jobs.top_countries_by_year, sql.TOP_COUNTRIES_BY_YEAR),
     "feed_latency_report": (jobs.feed_latency_report, sql.FEED_LATENCY_REPORT),
+    "group_activity": (jobs.group_activity, sql.GROUP_ACTIVITY),
+    "deadliest_incidents": (jobs.deadliest_incidents, sql.DEADLIEST_INCIDENTS),
+    "incident_geo_grid": (jobs.incident_geo_grid, sql.INCIDENT_GEO_GRID),
+    "duplicate_report": (jobs.duplicate_report, sql.DUPLICATE_REPORT),
+    "unparseable_values": (jobs.unparseable_values, sql.UNPARSEABLE_VALUES),
+    "country_trend": (jobs.country_trend, sql.COUNTRY_TREND),
+    "index_history": (jobs.index_history, sql.INDEX_HISTORY),
+    "period_comparison": (jobs.period_comparison, sql.PERIOD_COMPARISON),
+    "index_change_since": (jobs.index_change_since, sql.INDEX_CHANGE_SINCE),
+    "approx_heavy_countries": (jobs.approx_heavy_countries, sql.APPROX_HEAVY_COUNTRIES),
+    "view_request_details": (jobs.view_request_details, sql.VIEW_REQUEST_DETAILS),
+    "view_request_rankings": (jobs.view_request_rankings, sql.VIEW_REQUEST_RANKINGS),
 }
 ORDERED = {"safety_index", "risk_levels", "risk_distribution", "safest_countries", "most_casualties",
            "country_list", "summary_table", "unmapped_countries", "risk_report"}
@@ -43,7 +55,7 @@ def _norm(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            v = None if math.isnan(v) else round(v, 9)
+            v = None if math.isnan(v) else round(v, 9) + 0.0
         elif getattr(v, "tzinfo", None) is not None:
             v = v.replace(tzinfo=None)
         out.append(v)
