@@ -71,23 +71,34 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     prior = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     parity = (base.join(per_chunk.select("file_name", "chunk", "before"), ["file_name", "chunk"])
                   .withColumn("inside", ((F.col("before") + F.coalesce(F.sum("q").over(prior), F.lit(0))) % 2) == 1))
+    # Whether the next line continues a quoted field; unknown at a chunk's end.
+    parity = parity.withColumn("next_inside", F.lead("inside").over(in_chunk))
     body = parity.filter(F.col("line_no") > 1)
     starts = (~F.col("inside")) & (F.col("text") != "")
     body = body.filter(F.col("inside") | starts).withColumn(
         "start", F.when(starts, F.col("line_no")))
 
-    # Record start of each line: latest start at or before it, carried across chunks.
+    # Most records are one line: a start whose next line is known not to
+    # continue it needs no grouping and no second shuffle.
+    single = F.coalesce(F.col("start").isNotNull() & ~F.col("next_inside"), F.lit(False))
+    singles = body.filter(single).select("file_name", "line_no", F.col("text").alias("record"))
+    multi = body.filter(~single)
+
+    # Record start of the remaining lines: latest start at or before it,
+    # carried across chunks.  Lines between a start and its continuation are
+    # all continuations, so restricting to these lines keeps the owner.
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    body = body.withColumn("local", F.max("start").over(upto))
-    chunk_max = body.groupBy("file_name", "chunk").agg(F.max("start").alias("cmax"))
+    multi = multi.withColumn("local", F.max("start").over(upto))
+    chunk_max = multi.groupBy("file_name", "chunk").agg(F.max("start").alias("cmax"))
     chunk_max = chunk_max.withColumn("carry", F.max("cmax").over(by_chunk))
-    located = (body.join(chunk_max.select("file_name", "chunk", "carry"), ["file_name", "chunk"])
-                   .withColumn("record_line", F.coalesce("local", "carry"))
-                   .filter(F.col("record_line").isNotNull()))
+    located = (multi.join(chunk_max.select("file_name", "chunk", "carry"), ["file_name", "chunk"], "left")
+                    .withColumn("record_line", F.coalesce("local", "carry"))
+                    .filter(F.col("record_line").isNotNull()))
 
     parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
-    return (located.groupBy("file_name", F.col("record_line").alias("line_no"))
-                   .agg(F.concat_ws("\n", F.transform(parts, lambda p: p["text"])).alias("record")))
+    grouped = (located.groupBy("file_name", F.col("record_line").alias("line_no"))
+                      .agg(F.concat_ws("\n", F.transform(parts, lambda p: p["text"])).alias("record")))
+    return singles.unionByName(grouped)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
