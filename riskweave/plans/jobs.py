@@ -191,38 +191,47 @@ def country_detail(spark: SparkSession, data_dir: str, country: str | None = Non
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Countries per band of a view with each band's share, largest band first."""
     return views.risk_distribution(_view(spark, data_dir, level))
 
 
 def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands present in the whole index, alphabetical, as offered to the view filter."""
     return views.risk_levels(index_rows(spark, data_dir))
 
 
 def safest_countries(spark: SparkSession, data_dir: str, level: str = "All", n=15) -> DataFrame:
+    """Ranking chart rows: the n safest countries of a view, or the whole view ascending."""
     return views.safest_countries(_view(spark, data_dir, level), n)
 
 
 def most_casualties(spark: SparkSession, data_dir: str, level: str = "All", n=15) -> DataFrame:
+    """Casualty chart rows: the n countries of a view with most casualties."""
     return views.most_casualties(_view(spark, data_dir, level), n)
 
 
 def country_list(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Country names of a view in code-point order, for the detail selector."""
     return views.country_list(_view(spark, data_dir, level))
 
 
 def summary_table(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Eight index columns of a view by safety index descending."""
     return views.summary_table(_view(spark, data_dir, level))
 
 
 def with_iso_codes(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Index rows of a view with a map code from the dictionary, else the name."""
     return geo.with_iso_codes(_view(spark, data_dir, level), tables.country_codes(spark, data_dir))
 
 
 def unmapped_countries(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Countries of a view the dictionary does not map, for the map warning."""
     return geo.unmapped_countries(_view(spark, data_dir, level), tables.country_codes(spark, data_dir))
 
 
 def map_dataset(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
+    """Choropleth input: map code, score, band and casualty figures per country."""
     return geo.map_dataset(_view(spark, data_dir, level), tables.country_codes(spark, data_dir))
 
 
@@ -235,26 +244,31 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident ids with several raw rows and how their copies differ."""
     from riskweave.operators import quality
     return quality.duplicate_report(tables.incidents(spark, data_dir))
 
 
 def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every incident (received last) with its version count."""
     from riskweave.operators import quality
     return quality.latest_incident_versions(tables.incidents(spark, data_dir))
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw numeric texts the parsers reject, counted per column and value."""
     from riskweave.operators import quality
     return quality.unparseable_values(tables.incidents(spark, data_dir))
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country texts that split one country by case, spacing or Unicode form."""
     from riskweave.operators import quality
     return quality.country_name_variants(tables.incidents(spark, data_dir))
 
 
 def feed_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: records, late records, early-stamped records and the largest lag."""
     from riskweave.operators import quality
     return quality.feed_latency_report(tables.incidents(spark, data_dir))
 
@@ -266,41 +280,49 @@ def _valid(spark, data_dir):
 
 
 def yearly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year: incidents, killed, wounded and successful attacks."""
     from riskweave.operators import profiles
     return profiles.yearly_country_totals(_valid(spark, data_dir))
 
 
 def attack_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and attack type: incidents, casualties and share of the country's incidents."""
     from riskweave.operators import profiles
     return profiles.attack_type_profile(_valid(spark, data_dir))
 
 
 def weapon_target_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weapon type by target type: incidents, casualties and success rate."""
     from riskweave.operators import profiles
     return profiles.weapon_target_matrix(_valid(spark, data_dir))
 
 
 def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per perpetrator group: incidents, countries reached, casualties and active years."""
     from riskweave.operators import profiles
     return profiles.group_activity(tables.incidents(spark, data_dir))
 
 
 def top_countries_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each year, the k countries with most casualties."""
     from riskweave.operators import profiles
     return profiles.top_countries_by_year(_valid(spark, data_dir), k)
 
 
 def deadliest_incidents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k valid incidents with most casualties, one row per incident id."""
     from riskweave.operators import profiles
     return profiles.deadliest_incidents(tables.incidents(spark, data_dir), k)
 
 
 def country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares trend of yearly incident counts per country, empty years counted as zero."""
     from riskweave.operators import profiles
     return profiles.country_trend(_valid(spark, data_dir))
 
 
 def incident_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid incidents and casualties per one-degree latitude and longitude cell."""
     from riskweave.operators import profiles
     return profiles.incident_geo_grid(tables.incidents(spark, data_dir))
 
@@ -308,11 +330,13 @@ def incident_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index as it stood after each year, each year with its own maxima."""
     from riskweave.operators import history
     return history.index_history(_valid(spark, data_dir))
 
 
 def period_comparison(spark: SparkSession, data_dir: str, split_year: int = 2000) -> DataFrame:
+    """The index before and after a split year, each period scored alone, with ranks."""
     from riskweave.operators import history
     return history.period_comparison(_valid(spark, data_dir), split_year)
 
@@ -341,16 +365,19 @@ def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct perpetrator groups per country (HyperLogLog)."""
     from riskweave.operators import approx
     return approx.approx_distinct_groups(tables.incidents(spark, data_dir))
 
 
 def approx_casualty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of casualties per incident, per country."""
     from riskweave.operators import approx
     return approx.approx_casualty_quantiles(_valid(spark, data_dir))
 
 
 def approx_heavy_countries(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Countries holding at least ``min_share`` of the valid incidents, with their counts."""
     from riskweave.operators import approx
     return approx.approx_heavy_countries(_valid(spark, data_dir), min_share)
 

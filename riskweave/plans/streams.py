@@ -31,12 +31,14 @@ def _folder(spark, name, out_dir):
 
 
 def stream_clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream-clean the feed into a Parquet table of distinct cleaned rows; returns the table."""
     base = _folder(spark, "stream_clean", out_dir)
     sj.stream_clean_incidents(_source(spark, data_dir), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-country totals of the feed; returns the latest published snapshot."""
     base = _folder(spark, "stream_totals", out_dir)
     sj.stream_country_totals(_source(spark, data_dir), f"{base}/totals", f"{base}/checkpoint").awaitTermination()
     return st.read_snapshot(spark, f"{base}/totals",
@@ -45,12 +47,14 @@ def stream_country_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_safety_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Continuously updated safety index of the feed; returns the latest published index."""
     base = _folder(spark, "stream_index", out_dir)
     sj.stream_safety_index(_source(spark, data_dir), f"{base}/index", f"{base}/checkpoint").awaitTermination()
     return scoring.ranked_index(st.read_snapshot(spark, f"{base}/index", INDEX_SCHEMA))
 
 
 def stream_feed_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily arrival, late and early-stamped counts of the feed; returns the latest snapshot."""
     base = _folder(spark, "stream_latency", out_dir)
     sj.stream_feed_latency(_source(spark, data_dir), f"{base}/daily", f"{base}/checkpoint").awaitTermination()
     return st.read_snapshot(spark, f"{base}/daily",
@@ -58,6 +62,7 @@ def stream_feed_latency(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """On-time records per reporting hour and region (late rows set aside); returns current counts."""
     base = _folder(spark, "stream_hourly", out_dir)
     late, counts = sj.stream_hourly_arrivals(_source(spark, data_dir), f"{base}/counts", f"{base}/late",
                                              f"{base}/checkpoint")
@@ -68,6 +73,7 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_upsert_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current version of every incident, merged batch by batch; returns the current table."""
     base = _folder(spark, "stream_upsert", out_dir)
     sj.stream_upsert_incidents(_source(spark, data_dir), f"{base}/incidents", f"{base}/checkpoint").awaitTermination()
     return st.read_changes(spark, f"{base}/incidents", ["eventid"],

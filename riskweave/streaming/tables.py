@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 
 def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows."""
     return f"{path.rstrip('/')}/batch={batch_id}"
 
 
