@@ -26,6 +26,20 @@ def _non_negative(c: str) -> Column:
     return F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(0))
 
 
+def default_labels(df: DataFrame, cols: Iterable[str], label: str = UNKNOWN) -> DataFrame:
+    """Replace missing (null, empty or blank) labels in ``cols`` with ``label``."""
+    from riskweave.functions.parse import strip_ws
+    def fill(c):
+        v = strip_ws(c)
+        return F.when(v.isNull() | (v == ""), F.lit(label)).otherwise(v)
+    return df.withColumns({c: fill(c) for c in cols if c in df.columns})
+
+
+def damage_flag(df: DataFrame, col: str = "property") -> DataFrame:
+    """``propertyDamage`` = 1 when the parsed property code is 1, else 0 (null and -9 included)."""
+    return df.withColumn("propertyDamage", F.when(F.col(col) == 1, F.lit(1)).otherwise(F.lit(0)))
+
+
 def canonical_columns() -> dict[str, Column]:
     """The eleven canonical columns as expressions over a cleaned row."""
     return {

@@ -108,6 +108,12 @@ def empty_columns(df: DataFrame) -> list[str]:
     return [r["column_name"] for r in non_null_counts(df).filter("empty").collect()]
 
 
+def drop_empty_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Drop columns with no non-null value, except those in ``keep`` (one aggregation)."""
+    keep = set(keep)
+    return df.drop(*[c for c in empty_columns(df) if c not in keep])
+
+
 def drop_columns(df: DataFrame, cols: Iterable[str] = FREE_TEXT_COLUMNS) -> DataFrame:
     """Drop the listed columns where present."""
     return df.drop(*[c for c in cols if c in df.columns])

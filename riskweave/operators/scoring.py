@@ -65,6 +65,63 @@ def color_code(level: Column) -> Column:
              .otherwise(F.lit(RISK_COLORS["Low"])))
 
 
+def with_maxima(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``maxIncidents``, ``maxKilled``, ``maxWounded`` (0 or null counts as 1) to every row.
+
+    A window over the totals table (one row per key), partitioned by
+    ``partition_by`` when scores are taken per scenario.
+    """
+    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
+    return totals.select("*", _max_or_one("totalIncidents", w).alias("maxIncidents"),
+                         _max_or_one("totalKilled", w).alias("maxKilled"),
+                         _max_or_one("totalWounded", w).alias("maxWounded"))
+
+
+def _incidents_or_one() -> Column:
+    n = F.col("totalIncidents")
+    return F.when(n == 0, F.lit(1)).otherwise(n)
+
+
+def normalized_scores(df: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS[:3]) -> DataFrame:
+    """Weighted inverse shares of the maxima: ``incidentScore``, ``fatalityScore``, ``injuryScore``."""
+    wN, wK, wW = (float(w) for w in weights)
+    return df.select(
+        "*",
+        ((F.lit(1) - F.col("totalIncidents") / F.col("maxIncidents")) * F.lit(wN)).alias("incidentScore"),
+        ((F.lit(1) - F.col("totalKilled") / F.col("maxKilled")) * F.lit(wK)).alias("fatalityScore"),
+        ((F.lit(1) - F.col("totalWounded") / F.col("maxWounded")) * F.lit(wW)).alias("injuryScore"))
+
+
+def success_score(df: DataFrame, weight: float = DEFAULT_WEIGHTS[3]) -> DataFrame:
+    """``successRateScore`` from the key's own success ratio (a zero denominator counts as 1)."""
+    return df.select("*", ((F.lit(1) - F.col("successfulAttacks") / _incidents_or_one())
+                           * F.lit(float(weight))).alias("successRateScore"))
+
+
+def composite_index(df: DataFrame) -> DataFrame:
+    """``safetyIndex``: the four scores added left to right, rounded half-up to 2 places."""
+    total = (F.col("incidentScore") + F.col("fatalityScore")
+             + F.col("injuryScore") + F.col("successRateScore"))
+    return df.select("*", F.round(total, 2).alias("safetyIndex"))
+
+
+def casualties(df: DataFrame) -> DataFrame:
+    """``casualties``: killed plus wounded."""
+    return df.select("*", (F.col("totalKilled") + F.col("totalWounded")).alias("casualties"))
+
+
+def success_rate(df: DataFrame) -> DataFrame:
+    """``attackSuccessRate``: successful attacks per incident as a percentage, 2 places."""
+    return df.select("*", F.round(F.col("successfulAttacks") / _incidents_or_one() * F.lit(100), 2)
+                     .alias("attackSuccessRate"))
+
+
+def classify(df: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """``riskLevel`` and ``colorCode`` from the rounded score."""
+    level = risk_level(F.col("safetyIndex"), thresholds)
+    return df.select("*", level.alias("riskLevel"), color_code(level).alias("colorCode"))
+
+
 def score_totals(totals: DataFrame, key: str = "country",
                  weights: Sequence[float] = DEFAULT_WEIGHTS,
                  thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
@@ -72,22 +129,11 @@ def score_totals(totals: DataFrame, key: str = "country",
     """Score a totals table: the 12 index columns (``key`` first) plus ``partition_by``.
 
     Maxima are taken within each ``partition_by`` group (all rows when empty).
+    Catalyst collapses the steps into one projection over the window.
     """
-    wN, wK, wW, wS = (float(w) for w in weights)
-    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    n = F.col("totalIncidents")
-    n_guarded = F.when(n == 0, F.lit(1)).otherwise(n)
-    incident = (F.lit(1) - n / _max_or_one("totalIncidents", w)) * F.lit(wN)
-    fatality = (F.lit(1) - F.col("totalKilled") / _max_or_one("totalKilled", w)) * F.lit(wK)
-    injury = (F.lit(1) - F.col("totalWounded") / _max_or_one("totalWounded", w)) * F.lit(wW)
-    success = (F.lit(1) - F.col("successfulAttacks") / n_guarded) * F.lit(wS)
-    scored = totals.select(
-        "*",
-        F.round(incident + fatality + injury + success, 2).alias("safetyIndex"),
-        (F.col("totalKilled") + F.col("totalWounded")).alias("casualties"),
-        F.round(F.col("successfulAttacks") / n_guarded * F.lit(100), 2).alias("attackSuccessRate"))
-    level = risk_level(F.col("safetyIndex"), thresholds)
-    scored = scored.select("*", level.alias("riskLevel"), color_code(level).alias("colorCode"))
+    scored = with_maxima(totals, partition_by)
+    scored = success_score(normalized_scores(scored, weights[:3]), weights[3])
+    scored = classify(success_rate(casualties(composite_index(scored))), thresholds)
     cols = [key] + list(INDEX_COLUMNS[1:])
     return scored.select(*partition_by, *cols)
 

@@ -46,14 +46,26 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 
 def read_incidents(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                   **options) -> DataFrame:
-    """Read a header CSV of raw incidents.  Without a schema every column is a string."""
-    reader = spark.read.options(**{"header": "true", **options})
+                   infer: bool = False, **options) -> DataFrame:
+    """Read a header CSV of raw incidents.
+
+    Without a schema every column is a string: inference costs an extra pass
+    and one decimal value would turn a whole count column into doubles, which
+    the parsers then reject.  ``infer=True`` opts into it anyway.
+    """
+    reader = spark.read.options(**{"header": "true", "inferSchema": str(infer).lower(), **options})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+def read_cleaned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read every top-level part file of a cleaned-incidents folder as one table."""
+    if schema is None:
+        return spark.read.options(**READ_OPTIONS).csv(f"{path.rstrip('/')}/*.csv")
+    return read_csv_folder(spark, path, schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing earlier output."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -129,3 +129,20 @@ def test_all_null_suicide_still_scores(spark, raw):
 def test_lenient_parse_is_per_value(spark):
     df = spark.createDataFrame([("1",), ("2",), ("2.5",)], "nkill string")
     assert [r[0] for r in cleaning.cleaned_rows(df).collect()] == [1, 2, 0]
+
+
+def test_named_steps(spark, raw):
+    from riskweave.operators.canonical import damage_flag, default_labels
+    rows = cleaning.cleaned_rows(raw)
+    assert "nreleased" not in cleaning.drop_empty_columns(rows).columns
+    assert "nreleased" in cleaning.drop_empty_columns(rows, keep=["nreleased"]).columns
+    labelled = default_labels(rows, ["region_txt"]).filter(F.col("eventid") == "7").first()
+    assert labelled["region_txt"] == "Unknown"
+    flags = {r["eventid"]: r["propertyDamage"] for r in damage_flag(rows).collect()}
+    assert (flags["1"], flags["2"], flags["3"], flags["6"]) == (1, 0, 0, 0)
+
+
+def test_index_job_with_no_valid_rows(spark, raw, scratch):
+    from riskweave.plans import jobs
+    out = jobs.run_index_job(spark, raw.filter(F.lit(False)), scratch + "/idx")
+    assert out.columns == list(INDEX_COLUMNS) and out.count() == 0
