@@ -222,3 +222,27 @@ def test_country_clusters_cover_every_country(spark, odd):
     clusters = models.country_risk_clusters(valid, k=4).collect()
     assert len(clusters) == valid.select("country").distinct().count()
     assert {r["cluster"] for r in clusters} <= {0, 1, 2, 3}
+
+
+def test_sampled_index_is_repeatable_and_whole_at_full_fraction(spark, odd):
+    full = [tuple(r) for r in jobs.index_rows(spark, odd).collect()]
+    assert [tuple(r) for r in jobs.sampled_safety_index(spark, odd, fraction=1.0).collect()] == full
+    a = jobs.sampled_safety_index(spark, odd, fraction=0.3, seed=5).collect()
+    b = jobs.sampled_safety_index(spark, odd, fraction=0.3, seed=5).collect()
+    assert a == b and 0 < sum(r["totalIncidents"] for r in a) < sum(r[4] for r in full)
+
+
+def test_custom_weights_brute_force(spark, odd, valid_rows):
+    weights, thresholds = (10.0, 20.0, 30.0, 40.0), (80.0, 60.0, 40.0)
+    got = {r["country"]: r for r in jobs.safety_index_custom_weights(spark, odd, weights, thresholds).collect()}
+    tot = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in valid_rows:
+        t = tot[r["country"]]
+        t[0] += 1; t[1] += r["nkill"]; t[2] += r["nwound"]; t[3] += r["success"]
+    mn, mk, mw = (max(t[i] for t in tot.values()) or 1 for i in range(3))
+    for c, (n, k, w, s) in tot.items():
+        v = (1 - n / mn) * 10.0 + (1 - k / mk) * 20.0 + (1 - w / mw) * 30.0 + (1 - s / n) * 40.0
+        assert abs(got[c]["safetyIndex"] - v) <= 0.0051
+        si = got[c]["safetyIndex"]
+        band = "Low" if si > 80 else "Moderate" if si > 60 else "High" if si > 40 else "Critical"
+        assert got[c]["riskLevel"] == band
