@@ -68,8 +68,7 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str, out_dir: str | No
                                              f"{base}/checkpoint")
     late.awaitTermination()
     counts.awaitTermination()
-    return st.read_changes(spark, f"{base}/counts", ["windowStart", "region"],
-                           "windowStart timestamp, region string, rows bigint")
+    return sj.hourly_counts(spark, f"{base}/counts", f"{base}/checkpoint")
 
 
 def stream_upsert_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

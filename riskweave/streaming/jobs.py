@@ -121,16 +121,21 @@ def stream_feed_latency(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(feed_latency(days), "complete", checkpoint, publish, available_now)
 
 
+HOURLY_SCHEMA = "windowStart timestamp, region string, rows bigint"
+
+
 def stream_hourly_arrivals(stream: DataFrame, out_dir: str, late_dir: str, checkpoint: str,
                            lateness_hours: int = 24,
                            available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Records per (reporting hour, region); late records go to ``late_dir``.
+    """Records per (reporting hour, region), each hour emitted once; late records go to ``late_dir``.
 
     A record is late when it lands more than ``lateness_hours`` after it was
-    reported.  On-time records are counted per hour window with a watermark
-    of the same allowance, so state for an hour is dropped once no on-time
-    record can still reach it.  Changed counts are appended to a change log
-    each batch; the current table is the newest count per key.
+    reported; late records are appended to ``late_dir`` and not counted.
+    On-time records are counted per hour window under a watermark with the
+    same allowance, in append mode: an hour's count is written once, when
+    the watermark passes the hour's end, and its state is dropped.  Returns
+    the (late rows, hourly counts) queries; checkpoints live below
+    ``checkpoint``.
     """
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
     is_late = lag > F.lit(lateness_hours * HOUR_SECONDS * 1_000_000)
@@ -146,10 +151,27 @@ def stream_hourly_arrivals(stream: DataFrame, out_dir: str, late_dir: str, check
         st.write_batch(batch, out_dir, batch_id)
 
     late_query = _start(late, "append", checkpoint + "/late", late_dir, available_now)
-    counts_query = _start(counted, "update", checkpoint + "/counts", publish, available_now)
+    counts_query = _start(counted, "append", checkpoint + "/counts", publish, available_now)
     return late_query, counts_query
 
 
+def hourly_counts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """Hourly counts so far: hours already emitted plus hours still open in the job's state.
+
+    Open hours are read with Spark's state data source from the counting
+    query's checkpoint, so a stopped or finished run reports every hour
+    without waiting for the watermark to pass the last ones.
+    """
+    emitted = st.read_batches(spark, out_dir, HOURLY_SCHEMA)
+    try:
+        state = spark.read.format("statestore").load(checkpoint + "/counts")
+    except Exception:
+        return emitted
+    open_hours = (state.select("key.*", "value.*").toDF("w", "region", "rows")
+                       .select(F.col("w.start").alias("windowStart"), "region", F.col("rows").cast("bigint")))
+    return emitted.unionByName(open_hours)
+
+
 def stream_upsert_incidents(stream: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep the current version of every incident: the one received last.

@@ -57,6 +57,16 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(batch_path(path, ids[-1]))
 
 
+def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """All rows of every committed batch (for append-only outputs)."""
+    ids = committed_batches(spark, path)
+    if not ids:
+        if schema is None:
+            raise FileNotFoundError(f"no committed batch in {path}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*[batch_path(path, i) for i in ids])
+
+
 def read_changes(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
     """Current rows of a change log: per key, the row of the newest batch.
 

@@ -108,7 +108,11 @@ def test_stream_hourly_arrivals(spark, feed, tmp_path):
                                              str(tmp_path / "c"), str(tmp_path / "late"), str(tmp_path / "ck"))
     late.awaitTermination()
     counts.awaitTermination()
-    got = {(r[0], r[1]): r[2] for r in st.read_changes(spark, str(tmp_path / "c"), ["windowStart", "region"]).collect()}
+    rows = sj.hourly_counts(spark, str(tmp_path / "c"), str(tmp_path / "ck")).collect()
+    assert len(rows) == len({(r[0], r[1]) for r in rows})
+    emitted = st.read_batches(spark, str(tmp_path / "c")).count()
+    assert 0 < emitted < len(rows)
+    got = {(r[0], r[1]): r[2] for r in rows}
     want = collections.Counter()
     n_late = 0
     for r in table.to_pylist():
@@ -127,3 +131,17 @@ def test_registered_stream_queries_run(spark, small_dir):
     assert [tuple(r) for r in idx.collect()] == [tuple(r) for r in scoring.safety_index(
         spark.read.parquet(small_dir + "/incidents.parquet")).collect()]
     assert streams.stream_hourly_arrivals(spark, small_dir).count() > 0
+
+
+def test_stream_hourly_arrivals_resume(spark, feed, tmp_path):
+    _, paths, table = feed
+    out, late_dir, ck = str(tmp_path / "c"), str(tmp_path / "late"), str(tmp_path / "ck")
+    for upto in (3, 5):
+        src = _staged(tmp_path, paths[:5], upto)
+        for q in sj.stream_hourly_arrivals(sj.incident_stream(spark, src, max_files_per_trigger=1), out, late_dir, ck):
+            q.awaitTermination()
+    rows = sj.hourly_counts(spark, out, ck).collect()
+    assert len(rows) == len({(r[0], r[1]) for r in rows})
+    on_time = [r for r in table.to_pylist() if r["received_at"] - r["reported_at"] <= dt.timedelta(hours=24)]
+    assert sum(r[2] for r in rows) == len(on_time)
+    assert spark.read.parquet(late_dir).count() == table.num_rows - len(on_time)
