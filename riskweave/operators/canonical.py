@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.parse import digits_int, label_or_unknown, row_digest
+from riskweave.functions.parse import digits_int, label_or_unknown, row_digest, strip_ws
 from riskweave.operators.cleaning import DIGEST, cleaned_rows
 from riskweave.schema import DIGIT_COUNT_COLUMNS, UNKNOWN
 
@@ -28,7 +28,6 @@ def _non_negative(c: str) -> Column:
 
 def default_labels(df: DataFrame, cols: Iterable[str], label: str = UNKNOWN) -> DataFrame:
     """Replace missing (null, empty or blank) labels in ``cols`` with ``label``."""
-    from riskweave.functions.parse import strip_ws
     def fill(c):
         v = strip_ws(c)
         return F.when(v.isNull() | (v == ""), F.lit(label)).otherwise(v)

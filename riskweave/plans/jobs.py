@@ -9,21 +9,36 @@ they wrote, read back, so the result has no lineage back to the raw scan.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave import config
-from riskweave.operators import canonical, cleaning, geo, scoring, views
+from riskweave.operators import (
+    approx,
+    canonical,
+    cleaning,
+    geo,
+    history,
+    models,
+    profiles,
+    quality,
+    requests,
+    scoring,
+    views,
+)
 from riskweave.schema import (
+    CLEANING_DROP_COLUMNS,
     DEFAULT_THRESHOLDS,
     DEFAULT_WEIGHTS,
-    CLEANING_DROP_COLUMNS,
+    EXPORT_COLUMNS,
     INDEX_COLUMNS,
     LENIENT_INT_COLUMNS,
 )
 from riskweave.sources import csv as csv_io
-from riskweave.sources import tables
+from riskweave.sources import exports, tables
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +80,6 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     is observed while writing, so no third pass is needed.  Returns (cleaned
     rows read back from the folder, audit).
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
     drop = tuple(CLEANING_DROP_COLUMNS if drop is None else drop)
     rows = cleaning.cleaned_rows(raw)
     profile = cleaning.non_null_counts(rows).collect()
@@ -93,7 +106,6 @@ def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and distinct cleaned rows per cleaned country text."""
-    from riskweave.operators import quality
     return quality.deduplication_report(tables.incidents(spark, data_dir))
 
 
@@ -245,31 +257,26 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident ids with several raw rows and how their copies differ."""
-    from riskweave.operators import quality
     return quality.duplicate_report(tables.incidents(spark, data_dir))
 
 
 def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every incident (received last) with its version count."""
-    from riskweave.operators import quality
     return quality.latest_incident_versions(tables.incidents(spark, data_dir))
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw numeric texts the parsers reject, counted per column and value."""
-    from riskweave.operators import quality
     return quality.unparseable_values(tables.incidents(spark, data_dir))
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country texts that split one country by case, spacing or Unicode form."""
-    from riskweave.operators import quality
     return quality.country_name_variants(tables.incidents(spark, data_dir))
 
 
 def feed_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: records, late records, early-stamped records and the largest lag."""
-    from riskweave.operators import quality
     return quality.feed_latency_report(tables.incidents(spark, data_dir))
 
 
@@ -281,49 +288,41 @@ def _valid(spark, data_dir):
 
 def yearly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and year: incidents, killed, wounded and successful attacks."""
-    from riskweave.operators import profiles
     return profiles.yearly_country_totals(_valid(spark, data_dir))
 
 
 def attack_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and attack type: incidents, casualties and share of the country's incidents."""
-    from riskweave.operators import profiles
     return profiles.attack_type_profile(_valid(spark, data_dir))
 
 
 def weapon_target_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weapon type by target type: incidents, casualties and success rate."""
-    from riskweave.operators import profiles
     return profiles.weapon_target_matrix(_valid(spark, data_dir))
 
 
 def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per perpetrator group: incidents, countries reached, casualties and active years."""
-    from riskweave.operators import profiles
     return profiles.group_activity(tables.incidents(spark, data_dir))
 
 
 def top_countries_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each year, the k countries with most casualties."""
-    from riskweave.operators import profiles
     return profiles.top_countries_by_year(_valid(spark, data_dir), k)
 
 
 def deadliest_incidents(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k valid incidents with most casualties, one row per incident id."""
-    from riskweave.operators import profiles
     return profiles.deadliest_incidents(tables.incidents(spark, data_dir), k)
 
 
 def country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend of yearly incident counts per country, empty years counted as zero."""
-    from riskweave.operators import profiles
     return profiles.country_trend(_valid(spark, data_dir))
 
 
 def incident_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid incidents and casualties per one-degree latitude and longitude cell."""
-    from riskweave.operators import profiles
     return profiles.incident_geo_grid(tables.incidents(spark, data_dir))
 
 
@@ -331,13 +330,11 @@ def incident_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index as it stood after each year, each year with its own maxima."""
-    from riskweave.operators import history
     return history.index_history(_valid(spark, data_dir))
 
 
 def period_comparison(spark: SparkSession, data_dir: str, split_year: int = 2000) -> DataFrame:
     """The index before and after a split year, each period scored alone, with ranks."""
-    from riskweave.operators import history
     return history.period_comparison(_valid(spark, data_dir), split_year)
 
 
@@ -347,16 +344,13 @@ def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
 
     Without a cutoff, the last ``lookback_days`` of arrivals are the new rows.
     """
-    from pyspark.sql import functions as F
-    from riskweave.operators import history
     raw = tables.incidents(spark, data_dir)
     if cutoff is None:
         latest = raw.agg(F.max("received_at")).first()[0]
         if latest is None:
             cutoff = F.current_timestamp()
         else:
-            import datetime as _dt
-            cutoff = F.lit(latest - _dt.timedelta(days=lookback_days))
+            cutoff = F.lit(latest - datetime.timedelta(days=lookback_days))
     elif not hasattr(cutoff, "_jc"):
         cutoff = F.lit(cutoff).cast("timestamp")
     return history.index_change_since(raw, cutoff)
@@ -366,19 +360,16 @@ def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
 
 def approx_distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct perpetrator groups per country (HyperLogLog)."""
-    from riskweave.operators import approx
     return approx.approx_distinct_groups(tables.incidents(spark, data_dir))
 
 
 def approx_casualty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of casualties per incident, per country."""
-    from riskweave.operators import approx
     return approx.approx_casualty_quantiles(_valid(spark, data_dir))
 
 
 def approx_heavy_countries(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Countries holding at least ``min_share`` of the valid incidents, with their counts."""
-    from riskweave.operators import approx
     return approx.approx_heavy_countries(_valid(spark, data_dir), min_share)
 
 
@@ -386,14 +377,12 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str, min_share: float
 
 def view_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests validated and answered from the index, computed once and broadcast."""
-    from riskweave.operators import requests
     index = config.materialize(index_rows(spark, data_dir))
     return requests.view_request_details(tables.view_requests(spark, data_dir), index)
 
 
 def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking rows of every valid request, from the index computed once and broadcast."""
-    from riskweave.operators import requests
     index = config.materialize(index_rows(spark, data_dir))
     return requests.view_request_rankings(tables.view_requests(spark, data_dir), index)
 
@@ -407,7 +396,6 @@ def run_file_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tupl
     to ``{out_dir}/parsed`` so both outputs read them instead of reparsing,
     and malformed records go to ``{out_dir}/quarantine``.
     """
-    from riskweave.sources import exports
     exports.parse_records(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     exports.malformed_records(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -424,14 +412,12 @@ def ingest_incident_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported file: header problems, records read, malformed records and empty lines."""
-    from riskweave.sources import exports
     lines = tables.incident_files(spark, data_dir)
     return exports.file_audit(lines, exports.parse_records(lines))
 
 
 def safety_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exported files to the ranked index: ingest, quarantine, clean, score, write."""
-    from riskweave.schema import EXPORT_COLUMNS
     out = out_dir or config.run_dir(spark, "from_files")
     good, _ = run_file_ingest(spark, tables.incident_files(spark, data_dir), f"{out}/ingest")
     return run_index_job(spark, good.select(*EXPORT_COLUMNS), f"{out}/index")
@@ -441,13 +427,11 @@ def safety_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out success probabilities from a logistic regression on incident attributes."""
-    from riskweave.operators import models
     return models.success_model(tables.incidents(spark, data_dir))
 
 
 def country_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Countries grouped by k-means on their incident profiles."""
-    from riskweave.operators import models
     return models.country_risk_clusters(_valid(spark, data_dir), k)
 
 

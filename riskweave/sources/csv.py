@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from riskweave.operators.scoring import rank_order, top_k
 from riskweave.schema import INDEX_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -91,7 +92,6 @@ def write_cleaned(cleaned: DataFrame, path: str) -> None:
 
 def write_index(index: DataFrame, path: str) -> None:
     """Write the ranked index as one header CSV file (country-sized, so one task)."""
-    from riskweave.operators.scoring import rank_order
     write_csv(index.coalesce(1).sortWithinPartitions(*rank_order()), path)
 
 
@@ -100,7 +100,6 @@ def write_top_k(index: DataFrame, path: str, k: int = 15) -> str:
 
     Must follow :func:`write_index`, whose overwrite would delete the subfolder.
     """
-    from riskweave.operators.scoring import top_k
     out = f"{path.rstrip('/')}/top{k}"
     write_csv(top_k(index, k).coalesce(1), out)
     return out

@@ -21,7 +21,7 @@ from riskweave.functions.parse import label_or_unknown, row_digest
 from riskweave.operators import scoring
 from riskweave.operators.canonical import canonical_columns, is_valid
 from riskweave.operators.cleaning import DIGEST, cleaned_rows
-from riskweave.operators.quality import DAY_MICROS
+from riskweave.operators.quality import DAY_MICROS, feed_latency
 from riskweave.schema import CLEANING_DROP_COLUMNS
 from riskweave.streaming import tables as st
 
@@ -109,7 +109,6 @@ def stream_safety_index(stream: DataFrame, out_dir: str, checkpoint: str,
 def stream_feed_latency(stream: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Daily arrival figures (records, late, early-stamped, max lag), snapshot per batch."""
-    from riskweave.operators.quality import feed_latency
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
     days = stream.select(
         F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(DAY_MICROS)).cast("int")).alias("day"),
