@@ -145,3 +145,10 @@ def test_stream_hourly_arrivals_resume(spark, feed, tmp_path):
     on_time = [r for r in table.to_pylist() if r["received_at"] - r["reported_at"] <= dt.timedelta(hours=24)]
     assert sum(r[2] for r in rows) == len(on_time)
     assert spark.read.parquet(late_dir).count() == table.num_rows - len(on_time)
+
+
+def test_registered_stream_over_a_feed_folder(spark, feed, tmp_path):
+    _, paths, _ = feed
+    src = _staged(tmp_path, paths, len(paths))
+    got = [tuple(r) for r in streams.stream_safety_index(spark, src, glob="*.parquet").collect()]
+    assert got == [tuple(r) for r in scoring.safety_index(_all_rows(spark, feed)).collect()]
