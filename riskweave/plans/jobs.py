@@ -342,16 +342,18 @@ def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
                        lookback_days: int = 30) -> DataFrame:
     """Index change from the rows received at or after ``cutoff``.
 
-    Without a cutoff, the last ``lookback_days`` of arrivals are the new rows.
+    Without a cutoff, the last ``lookback_days`` (of 24 hours each) before the
+    latest arrival are the new rows; the cutoff is computed in epoch
+    microseconds, so it does not depend on any time zone.
     """
     raw = tables.incidents(spark, data_dir)
     if cutoff is None:
-        latest = raw.agg(F.max("received_at")).first()[0]
+        latest = raw.agg(F.max(F.unix_micros("received_at"))).first()[0]
         if latest is None:
             cutoff = F.current_timestamp()
         else:
-            cutoff = F.lit(latest - datetime.timedelta(days=lookback_days))
-    elif not hasattr(cutoff, "_jc"):
+            cutoff = F.timestamp_micros(F.lit(latest - lookback_days * 86_400_000_000))
+    elif isinstance(cutoff, (str, datetime.datetime)):
         cutoff = F.lit(cutoff).cast("timestamp")
     return history.index_change_since(raw, cutoff)
 
