@@ -33,3 +33,26 @@ def test_projection_reaches_the_scan(spark, data_root):
     plan = jobs.parse_counts(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<eventid:string,iyear:string,success:string,suicide:string,nkill:string,nwound:string>" in plan \
         or ("ReadSchema" in plan and "summary" not in plan)
+
+
+def test_row_distinct_is_not_partitioned_by_country_alone(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    plan = _plan(scoring.safety_index(tables.incidents(spark, d)))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("_rowDigest" in line for line in exchanges)
+    # The country-level exchange carries partial aggregates, one row per country per task.
+    assert "partial_count" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from riskweave.operators import quality
+    d = os.path.join(data_root, "odd")
+    raw = tables.incidents(spark, d)
+    utc = sorted(tuple(r) for r in quality.feed_latency_report(raw).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(tuple(r) for r in quality.feed_latency_report(raw).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert other == utc
