@@ -207,7 +207,7 @@ SELECT views.view, coalesce(countries, 0)::BIGINT AS countries,
 FROM views LEFT JOIN agg USING (view) ORDER BY pos
 """
 
-COUNTRY_DETAIL = f"SELECT * FROM {_VIEW_ALL} ORDER BY safetyIndex DESC, country LIMIT 1"
+COUNTRY_DETAIL = f"SELECT * FROM {_VIEW_ALL} ORDER BY country LIMIT 1"
 
 NON_NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c})::BIGINT AS nonNull, count(*)::BIGINT AS rows, "

@@ -191,15 +191,20 @@ def _view(spark, data_dir, level):
     return views.filter_by_risk(index_rows(spark, data_dir), level)
 
 
-def country_detail(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
-    """The detail card of one country; by default the safest country of the index."""
-    index = config.materialize(index_rows(spark, data_dir))
+def country_detail(spark: SparkSession, data_dir: str, country: str | None = None,
+                   level: str = "All") -> DataFrame:
+    """The detail card of one country of a view, matched exactly.
+
+    Without a country, the first name the detail selector offers (the view's
+    countries in code-point order) is shown, as the dashboard does.
+    """
+    view = views.filter_by_risk(config.materialize(index_rows(spark, data_dir)), level)
     if country is None:
-        first = views.safest_country(index).collect()
+        first = views.country_list(view).limit(1).collect()
         if not first:
-            return index.limit(0)
+            return view.limit(0)
         country = first[0]["country"]
-    return views.country_detail(index, country)
+    return views.country_detail(view, country)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
