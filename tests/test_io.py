@@ -81,3 +81,15 @@ def test_index_schema_round_trip_exact(spark, scratch):
     df = spark.createDataFrame([("X", 1 / 3, "Low", "#008000", 1, 2, 3, 5, 2 / 3, 1, 0, 0)], INDEX_SCHEMA)
     csv_io.write_csv(df, scratch + "/i")
     assert csv_io.read_index(spark, scratch + "/i").collect() == df.collect()
+
+
+def test_export_quotes_commas_and_quotes(spark, scratch):
+    # Made-up country names with a comma and with quotes.
+    df = spark.createDataFrame([('Côte, "North"', 50.0, "High", "#FFA500", 1, 2, 3, 5, 100.0, 1, 0, 0),
+                                ("Plain", 90.0, "Low", "#008000", 1, 0, 0, 0, 0.0, 0, 0, 0)], INDEX_SCHEMA)
+    csv_io.export_view(df, scratch + "/export")
+    text = "".join(open(os.path.join(scratch, "export", f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(scratch + "/export")) if f.endswith(".csv"))
+    assert text.splitlines()[0] == ",".join(INDEX_SCHEMA.names)
+    assert '"Côte, ""North""",50.0,High,#FFA500,1,2,3,5,100.0,1,0,0' in text
+    assert sorted(csv_io.read_index(spark, scratch + "/export").collect()) == sorted(df.collect())
