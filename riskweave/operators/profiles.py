@@ -124,3 +124,11 @@ def incident_geo_grid(raw: DataFrame) -> DataFrame:
                          F.floor("_lon").cast("int").alias("lonCell"))
                 .agg(F.count(F.lit(1)).alias("incidents"),
                      F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties")))
+
+
+def region_year_matrix(valid: DataFrame) -> DataFrame:
+    """Per (region, year): incidents, casualties and countries affected (a regional heat map)."""
+    return valid.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties"),
+        F.countDistinct("country").alias("countries"))

@@ -412,4 +412,10 @@ FROM q JOIN r ON r.view = q.level
 WHERE q.n = 'All' OR r.d <= CAST(q.n AS BIGINT)
 """
 
+REGION_YEAR_MATRIX = f"""
+SELECT region, year, count(*)::BIGINT AS incidents, sum(nkill + nwound)::BIGINT AS casualties,
+       count(DISTINCT country)::BIGINT AS countries
+FROM ({VALID_INCIDENTS}) GROUP BY region, year
+"""
+
 __all__ = [n for n in dir() if n.isupper()]

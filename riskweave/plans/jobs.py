@@ -454,3 +454,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def map_coverage(spark: SparkSession, data_dir: str, level: str = "All") -> DataFrame:
     """Mapped, unmapped and all countries of a view, as the map title reports them."""
     return geo.map_coverage(_view(spark, data_dir, level), tables.country_codes(spark, data_dir))
+
+
+def region_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents, casualties and countries affected per region and year."""
+    return profiles.region_year_matrix(_valid(spark, data_dir))
