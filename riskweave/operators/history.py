@@ -16,33 +16,57 @@ from riskweave.operators.scoring import country_totals, score_totals
 from riskweave.schema import TOTAL_COLUMNS
 
 
-def index_history(valid: DataFrame) -> DataFrame:
-    """Index after each year Y present in the data: rows with year <= Y, maxima within Y.
-
-    One row per (asOfYear, country) from the country's first year on.  Years
-    are numbered densely so each country expands to exactly the years it
-    appears in, joined back by an equi-join; cumulative totals are running
-    sums over each country's (short) list of years.
+def cumulative_index(valid: DataFrame, time_col: str, as_of: str) -> DataFrame:
+    """The index as it stood after each value T of ``time_col``: rows with time <= T.
+
+    One row per (``as_of``, country) from the country's first time on, with
+    maxima taken within each T.  Times are numbered densely so each country
+    expands to exactly the times that occur, joined back by an equi-join;
+    cumulative totals are running sums over each country's (short) list of
+    times.  Returns ``as_of``, country and all 12 index columns.
     """
-    yearly = country_totals(valid, ["country", "year"])
-    years = (yearly.select("year").distinct()
-                   .withColumn("_i", F.row_number().over(Window.orderBy("year")))
-                   .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
-    first = (yearly.groupBy("country").agg(F.min("year").alias("year"))
-                   .join(years, "year")
-                   .select("country", F.col("_i").alias("_first"), F.col("_n").alias("_last")))
+    per_time = country_totals(valid, ["country", time_col])
+    times = (per_time.select(time_col).distinct()
+                     .withColumn("_i", F.row_number().over(Window.orderBy(time_col)))
+                     .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
+    first = (per_time.groupBy("country").agg(F.min(time_col).alias(time_col))
+                     .join(times, time_col)
+                     .select("country", F.col("_i").alias("_first"), F.col("_n").alias("_last")))
     grid = (first.select("country", F.explode(F.sequence("_first", "_last")).alias("_i"))
-                 .join(years.drop("_n"), "_i")
-                 .select("country", F.col("year").alias("asOfYear")))
-    cum = Window.partitionBy("country").orderBy("asOfYear").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (grid.join(yearly.withColumnRenamed("year", "asOfYear"), ["country", "asOfYear"], "left")
-                  .select("country", "asOfYear", *[
+                 .join(times.drop("_n"), "_i")
+                 .select("country", F.col(time_col).alias(as_of)))
+    cum = Window.partitionBy("country").orderBy(as_of).rowsBetween(Window.unboundedPreceding, 0)
+    filled = (grid.join(per_time.withColumnRenamed(time_col, as_of), ["country", as_of], "left")
+                  .select("country", as_of, *[
                       F.sum(F.coalesce(F.col(c), F.lit(0))).over(cum).cast("bigint").alias(c)
                       for c in TOTAL_COLUMNS]))
-    scored = score_totals(filled, partition_by=["asOfYear"])
+    return score_totals(filled, partition_by=[as_of])
+
+
+def index_history(valid: DataFrame) -> DataFrame:
+    """Index after each year Y present in the data: rows with year <= Y, maxima within Y."""
+    scored = cumulative_index(valid, "year", "asOfYear")
     return scored.select("asOfYear", "country", "safetyIndex", "riskLevel", "totalIncidents", "casualties")
 
 
+def band_transitions(raw: DataFrame) -> DataFrame:
+    """Arrival days on which a country's band changed as the index accumulated.
+
+    The index is rebuilt as of the end of every UTC arrival day (rows
+    received up to that day); a row is reported where a country's band
+    differs from its band on the previous arrival day it was scored.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = distinct_valid_rows(raw, {"arrivalDay": day})
+    scored = cumulative_index(rows, "arrivalDay", "day")
+    prev = Window.partitionBy("country").orderBy("day")
+    return (scored.select("country", "day", "safetyIndex", "riskLevel",
+                          F.lag("riskLevel").over(prev).alias("bandBefore"))
+                  .filter(F.col("bandBefore").isNotNull() & (F.col("bandBefore") != F.col("riskLevel")))
+                  .select("country", "day", "bandBefore", F.col("riskLevel").alias("bandAfter"),
+                          F.col("safetyIndex").alias("indexAfter")))
+
+
 def _ranked_scenarios(totals: DataFrame) -> DataFrame:
     scored = score_totals(totals, partition_by=["scenario"])
     w = Window.partitionBy("scenario").orderBy(F.desc("safetyIndex"))

@@ -459,3 +459,8 @@ def map_coverage(spark: SparkSession, data_dir: str, level: str = "All") -> Data
 def region_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents, casualties and countries affected per region and year."""
     return profiles.region_year_matrix(_valid(spark, data_dir))
+
+
+def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival days on which each country's risk band changed as records accumulated."""
+    return history.band_transitions(tables.incidents(spark, data_dir))

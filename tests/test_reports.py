@@ -246,3 +246,26 @@ def test_custom_weights_brute_force(spark, odd, valid_rows):
         si = got[c]["safetyIndex"]
         band = "Low" if si > 80 else "Moderate" if si > 60 else "High" if si > 40 else "Critical"
         assert got[c]["riskLevel"] == band
+
+
+def test_band_transitions_brute_force(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from riskweave.operators.canonical import distinct_valid_rows
+    raw = tables.incidents(spark, odd)
+    rows = [r.asDict() for r in distinct_valid_rows(raw, {"d": F.date_from_unix_date(
+        F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))}).collect()]
+
+    def band(v):
+        v = float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        return "Low" if v > 75 else "Moderate" if v > 50 else "High" if v > 25 else "Critical"
+
+    want, prev = set(), {}
+    for d in sorted({r["d"] for r in rows}):
+        for c, v in _index([r for r in rows if r["d"] <= d]).items():
+            b = band(v)
+            if c in prev and prev[c] != b:
+                want.add((c, d, prev[c], b))
+            prev[c] = b
+    got = {tuple(r)[:4] for r in jobs.band_transitions(spark, odd).collect()}
+    assert got == want
