@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import config
@@ -77,8 +77,9 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
 
     Two passes over the input: one aggregation finds the row count and the
     empty columns, one distinct writes the cleaned rows.  The cleaned row count
-    is observed while writing, so no third pass is needed.  Returns (cleaned
-    rows read back from the folder, audit).
+    is then taken from the written folder, which holds no free text and is
+    much smaller than the input.  Returns (cleaned rows read back from the
+    folder, audit).
     """
     drop = tuple(CLEANING_DROP_COLUMNS if drop is None else drop)
     rows = cleaning.cleaned_rows(raw)
@@ -86,10 +87,9 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     raw_rows = profile[0]["rows"] if profile else 0
     empty = [r["column_name"] for r in profile if r["empty"]]
     cleaned = cleaning.clean_incidents(raw, drop=drop, empty=empty)
-    written = Observation("cleaned")
-    csv_io.write_cleaned(cleaned.observe(written, F.count(F.lit(1)).alias("rows")), out_dir)
+    csv_io.write_cleaned(cleaned, out_dir)
     back = csv_io.read_csv_folder(spark, out_dir, cleaned.schema)
-    cleaned_rows = written.get["rows"]
+    cleaned_rows = back.count()
     audit = cleaning.cleaning_audit(spark, raw_rows, len(raw.columns), cleaned_rows)
     log.info("cleaning: %d raw rows, %d raw columns, %d cleaned rows -> %s",
              raw_rows, len(raw.columns), cleaned_rows, out_dir)
