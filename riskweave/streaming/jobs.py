@@ -92,16 +92,32 @@ def stream_country_totals(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def stream_safety_index(stream: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, alerts_dir: str | None = None) -> StreamingQuery:
     """The full safety index after every batch, scored from the running totals.
 
     Totals are complete-mode state (one row per country); each batch's
-    snapshot of them is scored with fresh maxima and published whole.
+    snapshot of them is scored with fresh maxima and published whole.  With
+    ``alerts_dir``, countries whose band differs from the previous published
+    snapshot are appended there too (country, batchId, bandBefore, bandAfter,
+    indexAfter): an alert feed of band changes.
     """
     totals = scoring.country_totals(_valid(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         st.write_batch(scoring.ranked_index(scoring.score_totals(batch)), out_dir, batch_id)
+        if alerts_dir:
+            spark = batch.sparkSession
+            earlier = [i for i in st.committed_batches(spark, out_dir) if i < batch_id]
+            if earlier:
+                before = spark.read.parquet(st.batch_path(out_dir, earlier[-1])).select(
+                    "country", F.col("riskLevel").alias("bandBefore"))
+                now = spark.read.parquet(st.batch_path(out_dir, batch_id))
+                changes = (now.join(before, "country")
+                              .filter(F.col("bandBefore") != F.col("riskLevel"))
+                              .select("country", F.lit(batch_id).cast("bigint").alias("batchId"), "bandBefore",
+                                      F.col("riskLevel").alias("bandAfter"),
+                                      F.col("safetyIndex").alias("indexAfter")))
+                st.write_batch(changes, alerts_dir, batch_id)
 
     return _start(totals, "complete", checkpoint, publish, available_now)
 

@@ -152,3 +152,19 @@ def test_registered_stream_over_a_feed_folder(spark, feed, tmp_path):
     src = _staged(tmp_path, paths, len(paths))
     got = [tuple(r) for r in streams.stream_safety_index(spark, src, glob="*.parquet").collect()]
     assert got == [tuple(r) for r in scoring.safety_index(_all_rows(spark, feed)).collect()]
+
+
+def test_stream_index_band_alerts(spark, feed, tmp_path):
+    _, paths, _ = feed
+    src = _staged(tmp_path, paths, len(paths))
+    out, alerts = str(tmp_path / "index"), str(tmp_path / "alerts")
+    sj.stream_safety_index(sj.incident_stream(spark, src, max_files_per_trigger=1), out, str(tmp_path / "ck"),
+                           alerts_dir=alerts).awaitTermination()
+    ids = st.committed_batches(spark, out)
+    snaps = {i: {r["country"]: r["riskLevel"] for r in spark.read.parquet(st.batch_path(out, i)).collect()}
+             for i in ids}
+    want = set()
+    for a, b in zip(ids, ids[1:]):
+        want |= {(c, b, snaps[a][c], band) for c, band in snaps[b].items() if c in snaps[a] and snaps[a][c] != band}
+    got = {tuple(r)[:4] for r in st.read_batches(spark, alerts).collect()} if want else set()
+    assert len(ids) == len(paths) and got == want and want
