@@ -81,9 +81,10 @@ def unparseable_values(raw: DataFrame) -> DataFrame:
                             & F.regexp_extract(strip_ws(c), r"^([0-9]+)\z", 1).try_cast("int").isNull())
                            .alias("bad"))
                   for c in ("iyear", "success", "suicide")]
-    cells = raw.select(F.inline(F.array(*lenient, *digit_only)))
-    return (cells.filter("bad").groupBy("column_name", "raw_value")
-                 .agg(F.count(F.lit(1)).alias("rows")))
+    # Only rejected cells are exploded; clean values never become rows.
+    rejected = F.filter(F.array(*lenient, *digit_only), lambda cell: cell["bad"])
+    cells = raw.select(F.inline(rejected))
+    return cells.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def country_name_variants(raw: DataFrame) -> DataFrame:
