@@ -66,16 +66,40 @@ def color_code(level: Column) -> Column:
              .otherwise(F.lit(RISK_COLORS["Low"])))
 
 
-def with_maxima(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+# Buckets for global maxima taken by a join (an upper bound on the broadcast side).
+MAXIMA_BUCKETS = 1024
+
+
+def with_maxima(totals: DataFrame, partition_by: Sequence[str] = (), method: str = "window") -> DataFrame:
     """Add ``maxIncidents``, ``maxKilled``, ``maxWounded`` (0 or null counts as 1) to every row.
 
-    A window over the totals table (one row per key), partitioned by
-    ``partition_by`` when scores are taken per scenario.
+    ``method="window"`` (the default) takes the maxima with a window over the
+    totals table, partitioned by ``partition_by``: one pass, and right when
+    the table has one row per country or region.  ``method="join"`` suits a
+    grouping key with millions of values: the maxima are aggregated apart
+    (partial aggregation, one row per ``partition_by`` value) and joined back
+    as a broadcast of that table, so no task holds all keys.
     """
-    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    return totals.select("*", _max_or_one("totalIncidents", w).alias("maxIncidents"),
-                         _max_or_one("totalKilled", w).alias("maxKilled"),
-                         _max_or_one("totalWounded", w).alias("maxWounded"))
+    cols = {"maxIncidents": "totalIncidents", "maxKilled": "totalKilled", "maxWounded": "totalWounded"}
+    if method == "window":
+        w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
+        return totals.select("*", *[_max_or_one(src, w).alias(dst) for dst, src in cols.items()])
+    if method != "join":
+        raise ValueError("method must be 'window' or 'join'")
+    fix = [F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit(1)).otherwise(F.col(c)).cast("double").alias(c)
+           for c in cols]
+    if partition_by:
+        keys = list(partition_by)
+        maxima = totals.groupBy(*keys).agg(*[F.max(src).alias(dst) for dst, src in cols.items()])
+        return totals.join(maxima.select(*keys, *fix), keys)
+    # Global maxima: per-bucket maxima (at most MAXIMA_BUCKETS rows), the
+    # overall maximum over those, and an equi-join back on the bucket; the
+    # broadcast side is bounded by the bucket count, whatever the key count.
+    bucket = F.pmod(F.xxhash64(*totals.columns), F.lit(MAXIMA_BUCKETS)).alias("_bucket")
+    tagged = totals.select("*", bucket)
+    per_bucket = tagged.groupBy("_bucket").agg(*[F.max(src).alias(dst) for dst, src in cols.items()])
+    everywhere = per_bucket.select("_bucket", *[F.max(c).over(Window.partitionBy()).alias(c) for c in cols])
+    return tagged.join(F.broadcast(everywhere.select("_bucket", *fix)), "_bucket").drop("_bucket")
 
 
 def _incidents_or_one() -> Column:
@@ -126,13 +150,14 @@ def classify(df: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) ->
 def score_totals(totals: DataFrame, key: str = "country",
                  weights: Sequence[float] = DEFAULT_WEIGHTS,
                  thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
+                 partition_by: Sequence[str] = (), maxima: str = "window") -> DataFrame:
     """Score a totals table: the 12 index columns (``key`` first) plus ``partition_by``.
 
-    Maxima are taken within each ``partition_by`` group (all rows when empty).
-    Catalyst collapses the steps into one projection over the window.
+    Maxima are taken within each ``partition_by`` group (all rows when empty),
+    by ``with_maxima`` with ``method=maxima``.  Catalyst collapses the steps
+    into one projection.
     """
-    scored = with_maxima(totals, partition_by)
+    scored = with_maxima(totals, partition_by, maxima)
     scored = success_score(normalized_scores(scored, weights[:3]), weights[3])
     scored = classify(success_rate(casualties(composite_index(scored))), thresholds)
     cols = [key] + list(INDEX_COLUMNS[1:])

@@ -146,3 +146,15 @@ def test_index_job_with_no_valid_rows(spark, raw, scratch):
     from riskweave.plans import jobs
     out = jobs.run_index_job(spark, raw.filter(F.lit(False)), scratch + "/idx")
     assert out.columns == list(INDEX_COLUMNS) and out.count() == 0
+
+
+@pytest.mark.parametrize("partition", [(), ("scenario",)])
+def test_maxima_by_join_equals_window(spark, partition):
+    totals = _totals(spark, BANDS).withColumn("scenario", F.when(F.col("totalIncidents") > 20, "a").otherwise("b"))
+    by_window = scoring.score_totals(totals, partition_by=list(partition)).collect()
+    by_join = scoring.score_totals(totals, partition_by=list(partition), maxima="join").collect()
+    assert sorted(map(tuple, by_window)) == sorted(map(tuple, by_join))
+    joined = scoring.score_totals(totals, maxima="join")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
