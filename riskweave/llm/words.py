@@ -67,6 +67,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Positions of the first byte of every word."""
+    blank = _blank[data]
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    return np.flatnonzero(begins)
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and ``first``: text i has words first[i] to first[i + 1]."""
     data, offsets = text_bytes(texts)
