@@ -12,32 +12,42 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.config import run_dir
 from riskweave.llm.words import counted
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 TOTALS = "block int, keys binary, counts binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers by byte planes, of which the high ones hardly take space."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as the byte planes of their differences, which compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys, kept as their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_keys(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _packed(counts.astype(np.int64))
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    return _unpacked(data).view(np.int64)
 
 
 def in_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
