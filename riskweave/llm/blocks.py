@@ -20,7 +20,8 @@ from riskweave.config import run_dir
 from riskweave.llm.words import counted
 
 BLOCK_BYTES = 8 << 20
-TOTALS = "block int, keys binary, counts binary"
+ASKED = "bucket int, block int, at int, keys binary, counts binary"
+TOLD = "block int, at int, more binary"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -66,43 +67,45 @@ def shared_totals(blocked: DataFrame, buckets: int, count: Callable[[pa.Table],
     """Totals over all blocks of the keys that ``count`` finds in each.
 
     ``count`` gets a block's rows and returns its sorted keys and their counts.
-    The result has, for each block, those keys whose total differs from the
-    block's own count.
+    The result tells each block how much other blocks add to its keys, without
+    naming these again: ``at`` is the first one's place among them.
     """
 
     def ask(rows: pa.Table) -> pa.Table:
         keys, counts = count(rows)
         step = np.uint64((1 << 64) // buckets + 1)
         edges = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * step)
-        out = [(i, pack_keys(k), pack_counts(c)) for i, (k, c) in
-               enumerate(zip(np.split(keys, edges), np.split(counts, edges))) if len(k)]
+        edges = [0, *edges.tolist(), len(keys)]
+        out = [(i, a, pack_keys(keys[a:b]), pack_counts(counts[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))
+               if a < b]
         return pa.table({"bucket": pa.array([x[0] for x in out], pa.int32()),
                          "block": pa.array([rows["block"][0].as_py()] * len(out), pa.int32()),
-                         "keys": pa.array([x[1] for x in out], pa.binary()),
-                         "counts": pa.array([x[2] for x in out], pa.binary())})
+                         "at": pa.array([x[1] for x in out], pa.int32()),
+                         "keys": pa.array([x[2] for x in out], pa.binary()),
+                         "counts": pa.array([x[3] for x in out], pa.binary())})
 
     def answer(rows: pa.Table) -> pa.Table:
         parts = [unpack_keys(x) for x in rows["keys"].to_pylist()]
         counts = [unpack_counts(x) for x in rows["counts"].to_pylist()]
         keys, totals = counted(np.concatenate(parts), np.concatenate(counts))
         told = []
-        for block, own, n in zip(rows["block"].to_pylist(), parts, counts):
-            total = totals[np.searchsorted(keys, own)]
-            if (other := total != n).any():
-                told.append((block, pack_keys(own[other]), pack_counts(total[other])))
+        for block, at, own, n in zip(rows["block"].to_pylist(), rows["at"].to_pylist(), parts, counts):
+            more = totals[np.searchsorted(keys, own)] - n
+            if more.any():
+                told.append((block, at, pack_counts(more)))
         return pa.table({"block": pa.array([x[0] for x in told], pa.int32()),
-                         "keys": pa.array([x[1] for x in told], pa.binary()),
-                         "counts": pa.array([x[2] for x in told], pa.binary())})
+                         "at": pa.array([x[1] for x in told], pa.int32()),
+                         "more": pa.array([x[2] for x in told], pa.binary())})
 
-    asked = blocked.groupBy("block").applyInArrow(ask, "bucket int, " + TOTALS)
-    return asked.groupBy("bucket").applyInArrow(answer, TOTALS)
+    return blocked.groupBy("block").applyInArrow(ask, ASKED).groupBy("bucket").applyInArrow(answer, TOLD)
 
 
-def with_totals(keys: np.ndarray, own: np.ndarray, told: pa.Table) -> np.ndarray:
-    """The totals of a block's sorted keys: as told, or the block's own count."""
+def with_totals(own: np.ndarray, told: pa.Table) -> np.ndarray:
+    """Totals of a block's sorted keys, from its own counts and what the others add."""
     totals = own.copy()
-    for k, c in zip(told["keys"].to_pylist(), told["counts"].to_pylist()):
-        totals[np.searchsorted(keys, unpack_keys(k))] = unpack_counts(c)
+    for at, more in zip(told["at"].to_pylist(), told["more"].to_pylist()):
+        more = unpack_counts(more)
+        totals[at:at + len(more)] += more
     return totals
 
 

@@ -75,7 +75,7 @@ def _look_up(rows: pa.Table, told: pa.Table) -> pa.Table:
     """What each document's score needs from the corpus totals, whatever the shares are."""
     words, pairs, first, training = _tokens(rows)
     keys, own = counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), 2))
-    totals = with_totals(keys, own, told)
+    totals = with_totals(own, told)
     word_at, pair_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
     end_at = np.searchsorted(keys, END & ~np.uint64(1))
     context_at = np.concatenate([[end_at], word_at[:-1]])

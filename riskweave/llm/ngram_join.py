@@ -62,7 +62,7 @@ def _profile(n: int, percent: int):
     def profile(rows: pa.Table, told: pa.Table) -> pa.Table:
         grams, first = ngram_sets(rows["text"], n)
         keys, own = counted(grams)
-        spread = with_totals(keys, own, told)[np.searchsorted(keys, grams)]
+        spread = with_totals(own, told)[np.searchsorted(keys, grams)]
         sizes = np.diff(first)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         shared = np.bincount(doc[spread > 1], minlength=len(sizes))
