@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.samples import sample_by_class
-from riskweave.llm.words import FACTOR, mix, word_hashes
+from riskweave.llm.words import FACTOR, counted, mix, word_hashes
 from riskweave.sources.tables import read_table
 
 BIAS = np.uint64(0)
@@ -70,9 +70,12 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", per_cla
             cuts = np.searchsorted(owner[order], np.arange(1, len(batch)))
             rows += [np.append(BIAS, x) for x in np.split(keys[order], cuts)]
             labels += batch["label"].to_pylist()
-        keys, counts = np.unique(np.concatenate(rows), return_counts=True, sorted=True)
+        keys, counts = counted(np.concatenate(rows))
         keys = keys[(counts > 1) | (keys == BIAS)]  # a feature of one row says nothing about others
-        found = [np.unique(np.searchsorted(keys, x[np.isin(x, keys, kind="sort")]), sorted=True) for x in rows[1:]]
+        found = []
+        for x in rows[1:]:
+            at = np.minimum(np.searchsorted(keys, x), len(keys) - 1)
+            found.append(counted(at[keys[at] == x])[0])
         weights = ftrl(found, np.array(labels), max(len(keys), 1))
         used = np.flatnonzero(weights[:len(keys)])
         yield pa.RecordBatch.from_pydict({"key": keys[used].view(np.int64), "weight": weights[used]})
@@ -102,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col
                 found, owner = features(batch["text"])
                 at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
                 hit = (keys[at] == found) & (found != BIAS)
-                pairs = np.unique(owner[hit] * len(keys) + at[hit])
+                pairs = counted(owner[hit] * len(keys) + at[hit])[0]
                 total += np.bincount(pairs // len(keys), weights[pairs % len(keys)], len(batch))
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))})
 
