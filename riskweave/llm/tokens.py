@@ -79,11 +79,12 @@ class Encoder:
         """All pieces' ids, and where each piece's begin and how many they are."""
         _, offsets, data = pieces.buffers()
         offsets = np.frombuffer(offsets, np.int64)[:len(pieces) + 1]
-        data = np.append(np.frombuffer(data, np.uint8)[:offsets[-1]], np.uint8(0))
+        data = np.append(np.frombuffer(data, np.uint8)[:offsets[-1]], np.zeros(2, np.uint8))
         sizes = np.diff(offsets)
-        follows = (data[offsets[:-1]] == 0x20) & (sizes > 0)  # the others would run into the piece before them
+        # Other pieces than a blank before a word would run into the piece before them.
+        follows = (data[offsets[:-1]] == 0x20) & (sizes > 1) & ~_maybe_space[data[offsets[:-1] + 1]]
         heads = [self.encoding.encode_to_numpy(x.decode()) for x in pieces.filter(pa.array(~follows)).to_pylist()]
-        joined = self.encoding.encode_to_numpy(data[:-1][np.repeat(follows, sizes)].tobytes().decode())
+        joined = self.encoding.encode_to_numpy(data[:-2][np.repeat(follows, sizes)].tobytes().decode())
         ends = np.searchsorted(np.cumsum(self.lengths[joined]), np.cumsum(sizes[follows]), "right")
         counts = np.zeros(len(pieces), np.int64)
         counts[~follows] = [len(x) for x in heads]
