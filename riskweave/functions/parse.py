@@ -43,7 +43,9 @@ def lenient_int(c: str | Column) -> Column:
     # After stripping, Spark's TRY cast accepts exactly an optional sign and
     # ASCII digits within range (no decimal point, exponent or separators),
     # which is the rule above, without a regular expression per value.
-    return strip_ws(c).try_cast(T.IntegerType())
+    # The cast also ignores a DEL character, which is neither sign nor digit.
+    text = strip_ws(c)
+    return F.when(~text.contains("\x7f"), text.try_cast(T.IntegerType()))
 
 
 def digits_int(c: str | Column, strip: bool = False) -> Column:

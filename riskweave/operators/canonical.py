@@ -56,6 +56,11 @@ def canonical_columns() -> dict[str, Column]:
     }
 
 
+def casualty_count() -> Column:
+    """Killed and wounded of one row as BIGINT: two INT counts may exceed INT together."""
+    return F.col("nkill").cast("bigint") + F.col("nwound")
+
+
 def is_valid() -> Column:
     """A row counts when its country is known (case-sensitive) and its year positive."""
     return (F.col("country") != UNKNOWN) & (F.col("year") > 0)

@@ -2,8 +2,8 @@
 
 The lookup is exact (case, spaces and accents matter) and happens after
 aggregation, so alias names keep their own rows.  The dictionary is a
-dimension of a few hundred names; it is broadcast only after its row count
-is checked, and joined with a shuffle otherwise.
+dimension of a few hundred names; Spark broadcasts it while its size in bytes
+allows that, and joins with a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -13,19 +13,9 @@ from pyspark.sql import functions as F
 
 from riskweave.schema import INDEX_COLUMNS, MAP_COLUMNS
 
-# Largest dictionary that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_iso_codes(view: DataFrame, codes: DataFrame) -> DataFrame:
     """All index columns plus ``iso_alpha``: the dictionary code, else the country name."""
-    dim = bounded_broadcast(codes.select(F.col("country").alias("_name"), F.col("iso_alpha").alias("_code")))
+    dim = codes.select(F.col("country").alias("_name"), F.col("iso_alpha").alias("_code"))
     joined = view.join(dim, view["country"] == dim["_name"], "left")
     return joined.select(*[view[c] for c in INDEX_COLUMNS],
                          F.coalesce(F.col("_code"), view["country"]).alias("iso_alpha"))
@@ -33,14 +23,14 @@ def with_iso_codes(view: DataFrame, codes: DataFrame) -> DataFrame:
 
 def mark_mapped(view: DataFrame, codes: DataFrame) -> DataFrame:
     """Index rows with a boolean ``mapped``: whether the dictionary knows the name."""
-    dim = bounded_broadcast(codes.select(F.col("country").alias("_name")).distinct())
+    dim = codes.select(F.col("country").alias("_name")).distinct()
     joined = view.join(dim, view["country"] == dim["_name"], "left")
     return joined.select(*[view[c] for c in view.columns], F.col("_name").isNotNull().alias("mapped"))
 
 
 def unmapped_countries(view: DataFrame, codes: DataFrame) -> DataFrame:
     """Countries of the view with no exact dictionary entry, in code-point order."""
-    dim = bounded_broadcast(codes.select(F.col("country").alias("_name")))
+    dim = codes.select(F.col("country").alias("_name"))
     return (view.join(dim, view["country"] == dim["_name"], "left_anti")
                 .select("country").orderBy("country"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.parse import label_or_unknown, strip_ws
-from riskweave.operators.canonical import distinct_valid_rows
+from riskweave.operators.canonical import casualty_count, distinct_valid_rows
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -39,7 +39,7 @@ def weapon_target_matrix(valid: DataFrame) -> DataFrame:
     """Per (weapon type, target type): incidents, casualties and success rate (not capped)."""
     return valid.groupBy("weaponType", "targetType").agg(
         F.count(F.lit(1)).alias("incidents"),
-        F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties"),
+        F.sum(casualty_count()).alias("casualties"),
         (F.sum("success") / F.count(F.lit(1)) * F.lit(100.0)).alias("successRate"))
 
 
@@ -63,7 +63,7 @@ def group_activity(raw: DataFrame) -> DataFrame:
 def top_countries_by_year(valid: DataFrame, k: int = 5) -> DataFrame:
     """For each year, the k countries with most casualties (ties by country)."""
     per = valid.groupBy("year", "country").agg(
-        F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties"),
+        F.sum(casualty_count()).alias("casualties"),
         F.count(F.lit(1)).alias("incidents"))
     w = Window.partitionBy("year").orderBy(F.desc("casualties"), F.asc("country"))
     return (per.withColumn("rank", F.row_number().over(w))
@@ -79,7 +79,7 @@ def deadliest_incidents(raw: DataFrame, k: int = 100) -> DataFrame:
     """
     rows = distinct_valid_rows(raw, {"eventid": F.col("eventid")})
     best = rows.groupBy("eventid").agg(F.max(F.struct(
-        (F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties"),
+        casualty_count().alias("casualties"),
         "country", "year", "nkill", "nwound")).alias("_v"))
     return (best.select("eventid", "_v.country", "_v.year", "_v.nkill", "_v.nwound", "_v.casualties")
                 .orderBy(F.desc("casualties"), F.asc("eventid")).limit(k))
@@ -123,12 +123,12 @@ def incident_geo_grid(raw: DataFrame) -> DataFrame:
                 .groupBy(F.floor("_lat").cast("int").alias("latCell"),
                          F.floor("_lon").cast("int").alias("lonCell"))
                 .agg(F.count(F.lit(1)).alias("incidents"),
-                     F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties")))
+                     F.sum(casualty_count()).alias("casualties")))
 
 
 def region_year_matrix(valid: DataFrame) -> DataFrame:
     """Per (region, year): incidents, casualties and countries affected (a regional heat map)."""
     return valid.groupBy("region", "year").agg(
         F.count(F.lit(1)).alias("incidents"),
-        F.sum(F.col("nkill") + F.col("nwound")).cast("bigint").alias("casualties"),
+        F.sum(casualty_count()).alias("casualties"),
         F.countDistinct("country").alias("countries"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.parse import strip_ws
-from riskweave.operators.geo import bounded_broadcast
 from riskweave.schema import VIEW_LEVELS
 
 
@@ -30,7 +29,7 @@ def validated_requests(requests: DataFrame) -> DataFrame:
 def view_request_details(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Per request: validated parameters and the requested country's score, band and visibility."""
     req = validated_requests(requests).withColumn("_key", strip_ws("country"))
-    idx = bounded_broadcast(index.select(F.col("country").alias("_country"), "safetyIndex", "riskLevel"))
+    idx = index.select(F.col("country").alias("_country"), "safetyIndex", "riskLevel")
     joined = req.join(idx, req["_key"] == idx["_country"], "left")
     in_view = (F.col("_country").isNotNull()
                & ((F.col("level") == "All") | (F.col("riskLevel") == F.col("level"))))
@@ -52,7 +51,7 @@ def ranked_views(index: DataFrame) -> DataFrame:
 def view_request_rankings(requests: DataFrame, index: DataFrame) -> DataFrame:
     """For each valid request, the ranking chart rows it asks for, numbered from 1."""
     req = validated_requests(requests).filter("valid").select("request_id", "level", "n")
-    ranked = bounded_broadcast(ranked_views(index))
+    ranked = ranked_views(index)
     take_all = F.col("n") == "All"
     cond = (req["level"] == ranked["view"]) & (take_all | (ranked["_desc"] <= req["n"].try_cast("int")))
     return (req.join(ranked, cond, "inner")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import config
+from riskweave.functions import parse
 from riskweave.operators import (
     approx,
     canonical,
@@ -118,7 +119,11 @@ def run_index_job(spark: SparkSession, raw: DataFrame, out_dir: str, k: int = 15
     The index is computed once (one pass over the input), written, and read
     back; the top-k file and the returned rows come from the written copy.
     """
-    index = scoring.safety_index(raw, weights, thresholds)
+    return publish_index(spark, scoring.safety_index(raw, weights, thresholds), out_dir, k)
+
+
+def publish_index(spark: SparkSession, index: DataFrame, out_dir: str, k: int = 15) -> DataFrame:
+    """Write the index and its top-k file; returns the written rows."""
     csv_io.write_index(index, out_dir)
     saved = csv_io.read_index(spark, out_dir)
     csv_io.write_top_k(saved, out_dir, k)
@@ -132,6 +137,22 @@ def safety_index(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return run_index_job(spark, tables.incidents(spark, data_dir), out, k)
 
 
+def safety_index_from_cleaned(spark: SparkSession, data_dir: str, path: str | None = None,
+                              out_dir: str | None = None, k: int = 15) -> DataFrame:
+    """Score a saved folder of cleaned incidents; without ``path`` the folder is written first.
+
+    Repeats were removed before the free text was dropped, so every saved row
+    counts, also where two have become equal.
+    """
+    if path is None:
+        path = config.run_dir(spark, "cleaned")
+        run_cleaning_job(spark, tables.incidents(spark, data_dir), path)
+    saved = csv_io.read_cleaned(spark, path)
+    counts = {c: F.coalesce(parse.lenient_int(c), F.lit(0)) for c in ("nkill", "nwound", "property")}
+    valid = canonical.canonical_incidents(saved.withColumns(counts)).where(canonical.is_valid())
+    return publish_index(spark, scoring.safety_index_from_valid(valid), out_dir or config.run_dir(spark, "safety_index"), k)
+
+
 def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked index as a lazy plan (nothing written)."""
     return scoring.safety_index(tables.incidents(spark, data_dir))

@@ -24,6 +24,8 @@ SOURCE_GLOB = "incidents.parquet"
 
 
 def _source(spark, data_dir, glob=SOURCE_GLOB, max_files_per_trigger=None):
+    if glob == SOURCE_GLOB and st.is_folder(spark, f"{data_dir.rstrip('/')}/{glob}"):
+        return sj.incident_stream(spark, f"{data_dir.rstrip('/')}/{glob}", "*.parquet", max_files_per_trigger)
     return sj.incident_stream(spark, data_dir, glob, max_files_per_trigger)
 
 
@@ -79,7 +81,7 @@ def stream_hourly_arrivals(
                                              f"{base}/checkpoint")
     late.awaitTermination()
     counts.awaitTermination()
-    return sj.hourly_counts(spark, f"{base}/counts", f"{base}/checkpoint")
+    return sj.hourly_counts(spark, f"{base}/counts")
 
 
 def stream_upsert_incidents(

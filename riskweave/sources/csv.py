@@ -63,7 +63,7 @@ def read_incidents(spark: SparkSession, path: str, schema: T.StructType | str |
 def read_cleaned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every top-level part file of a cleaned-incidents folder as one table."""
     if schema is None:
-        return spark.read.options(**READ_OPTIONS).csv(f"{path.rstrip('/')}/*.csv")
+        return _restore_empty(spark.read.options(**READ_OPTIONS).csv(f"{path.rstrip('/')}/*.csv"))
     return read_csv_folder(spark, path, schema)
 
 

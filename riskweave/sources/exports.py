@@ -28,7 +28,7 @@ CHUNK_LINES = 1 << 16
 # One CSV field after a comma (the record is given a leading comma): quoted
 # (doubled quotes inside, line breaks allowed) or unquoted up to the next
 # comma.  Every match consumes its comma, so no match is empty.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _quote_count(text: Column) -> Column:
@@ -117,7 +117,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
     records = assemble_records(lines).withColumn("fields", split_fields(F.col("record")))
     headers = file_headers(lines)
     joined = records.join(headers.select("file_name", "names"), "file_name")
-    well_formed = F.size("fields") == F.size("names")
+    # Text between a closing quote and the next comma belongs to no field.
+    rest = F.regexp_replace(F.concat(F.lit(","), "record"), _FIELD, "")
+    well_formed = (F.size("fields") == F.size("names")) & (rest == "")
 
     def value(name: str) -> Column:
         pos = F.array_position("names", name)

@@ -142,49 +142,43 @@ HOURLY_SCHEMA = "windowStart timestamp, region string, rows bigint"
 def stream_hourly_arrivals(stream: DataFrame, out_dir: str, late_dir: str, checkpoint: str,
                            lateness_hours: int = 24,
                            available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Records per (reporting hour, region), each hour emitted once; late records go to ``late_dir``.
+    """Records per (reporting hour, region); late records go to ``late_dir``.
 
     A record is late when it lands more than ``lateness_hours`` after it was
     reported; late records are appended to ``late_dir`` and not counted.
-    On-time records are counted per hour window under a watermark with the
-    same allowance, in append mode: an hour's count is written once, when
-    the watermark passes the hour's end, and its state is dropped.  Returns
-    the (late rows, hourly counts) queries; checkpoints live below
-    ``checkpoint``.
+    Counts are kept for every hour and published as changes, so files may come
+    in any order: a record that lands in time is counted whenever its file is
+    read.  The state has one row per hour and region.  :func:`hourly_counts`
+    reads the result.  Returns the (late rows, hourly counts) queries;
+    checkpoints live below ``checkpoint``.
     """
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
     is_late = lag > F.lit(lateness_hours * HOUR_SECONDS * 1_000_000)
     counted = (stream.filter(~is_late)
-                     .select("reported_at", label_or_unknown("region_txt").alias("region"))
-                     .withWatermark("reported_at", f"{lateness_hours} hours")
-                     .groupBy(F.window("reported_at", "1 hour").alias("w"), "region")
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.col("w.start").alias("windowStart"), "region", "rows"))
+                     .groupBy(F.window("reported_at", "1 hour").alias("w"), label_or_unknown("region_txt").alias("region"))
+                     .agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("latest"))
+                     .select(F.col("w.start").alias("windowStart"), "region", "rows", "latest"))
     late = stream.filter(is_late)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         st.write_batch(batch, out_dir, batch_id)
 
     late_query = _start(late, "append", checkpoint + "/late", late_dir, available_now)
-    counts_query = _start(counted, "append", checkpoint + "/counts", publish, available_now)
+    counts_query = _start(counted, "update", checkpoint + "/counts", publish, available_now)
     return late_query, counts_query
 
 
-def hourly_counts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
-    """Hourly counts so far: hours already emitted plus hours still open in the job's state.
+def hourly_counts(spark: SparkSession, out_dir: str, closed_after_hours: int | None = None) -> DataFrame:
+    """Current count of every hour and region.
 
-    Open hours are read with Spark's state data source from the counting
-    query's checkpoint, so a stopped or finished run reports every hour
-    without waiting for the watermark to pass the last ones.
+    With ``closed_after_hours``, only hours that ended at least so long before
+    the latest arrival: on-time records can no longer be received for them.
     """
-    emitted = st.read_batches(spark, out_dir, HOURLY_SCHEMA)
-    try:
-        state = spark.read.format("statestore").load(checkpoint + "/counts")
-    except Exception:
-        return emitted
-    open_hours = (state.select("key.*", "value.*").toDF("w", "region", "rows")
-                       .select(F.col("w.start").alias("windowStart"), "region", F.col("rows").cast("bigint")))
-    return emitted.unionByName(open_hours)
+    counts = st.read_changes(spark, out_dir, ["windowStart", "region"], HOURLY_SCHEMA + ", latest timestamp")
+    if closed_after_hours is not None:
+        latest = counts.agg(F.max("latest")).first()[0]
+        counts = counts.where(F.col("windowStart") + F.make_dt_interval(hours=F.lit(closed_after_hours + 1)) <= F.lit(latest))
+    return counts.select("windowStart", "region", "rows")
 
 
 def stream_upsert_incidents(stream: DataFrame, out_dir: str, checkpoint: str,

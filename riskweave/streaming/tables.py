@@ -30,6 +30,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as a table of several part files is."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids under ``path`` whose write completed (driver-side listing only)."""
     jvm = spark.sparkContext._jvm

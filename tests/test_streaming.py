@@ -108,10 +108,9 @@ def test_stream_hourly_arrivals(spark, feed, tmp_path):
                                              str(tmp_path / "c"), str(tmp_path / "late"), str(tmp_path / "ck"))
     late.awaitTermination()
     counts.awaitTermination()
-    rows = sj.hourly_counts(spark, str(tmp_path / "c"), str(tmp_path / "ck")).collect()
+    rows = sj.hourly_counts(spark, str(tmp_path / "c")).collect()
     assert len(rows) == len({(r[0], r[1]) for r in rows})
-    emitted = st.read_batches(spark, str(tmp_path / "c")).count()
-    assert 0 < emitted < len(rows)
+    assert 0 < sj.hourly_counts(spark, str(tmp_path / "c"), closed_after_hours=24).count() < len(rows)
     got = {(r[0], r[1]): r[2] for r in rows}
     want = collections.Counter()
     n_late = 0
@@ -140,7 +139,7 @@ def test_stream_hourly_arrivals_resume(spark, feed, tmp_path):
         src = _staged(tmp_path, paths[:5], upto)
         for q in sj.stream_hourly_arrivals(sj.incident_stream(spark, src, max_files_per_trigger=1), out, late_dir, ck):
             q.awaitTermination()
-    rows = sj.hourly_counts(spark, out, ck).collect()
+    rows = sj.hourly_counts(spark, out).collect()
     assert len(rows) == len({(r[0], r[1]) for r in rows})
     on_time = [r for r in table.to_pylist() if r["received_at"] - r["reported_at"] <= dt.timedelta(hours=24)]
     assert sum(r[2] for r in rows) == len(on_time)
