@@ -23,6 +23,8 @@ from riskweave.llm.components import connected_components
 from riskweave.llm.words import FACTOR, counted, mix, ngram_hashes, word_hashes
 from riskweave.sources.tables import read_table
 
+SKETCH_BITS = 512
+
 
 def ngram_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams as sorted hashes, and where each text's begin.
@@ -98,6 +100,22 @@ def _first_grams(percent: int):
     return rows
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's number of grams found elsewhere too, and a bitmap of them.
+
+    A bit tells whether an odd number of grams fall on it, so two bitmaps
+    differ in no more bits than the sets differ in grams.
+    """
+    for batch in batches:
+        sets = [np.frombuffer(x, np.int64) for x in batch["grams"].to_pylist()]
+        bits = [np.packbits((np.bincount(x & SKETCH_BITS - 1, minlength=SKETCH_BITS) & 1).astype(bool)) for x in sets]
+        longs = np.concatenate([np.zeros(0, np.uint8), *bits]).view(np.int64).reshape(-1, SKETCH_BITS // 64)
+        yield pa.RecordBatch.from_pydict({
+            "id": batch["id"], "own": np.array([len(x) for x in sets], np.int64),
+            "sketch": pa.FixedSizeListArray.from_arrays(pa.array(longs.ravel()), SKETCH_BITS // 64)
+            .cast(pa.list_(pa.int64()))})
+
+
 def tree_matches(target: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -> list[bool]:
     """Which of the ordered ``sets`` share at least ``needed`` grams with ``target``.
 
@@ -180,16 +198,22 @@ def ngram_components(docs: DataFrame, id_column: str = "doc_id", text: str = "te
                     .select("a", F.col("id").alias("b")).distinct(), "ngram-pairs")
     links = _verified(pairs, sets, percent)
 
-    # Where a gram's texts still lie in several components, those outside its largest one meet all others.
+    # Where a gram's texts still lie in several components, those outside its largest one meet all others
+    # whose bitmaps leave room for enough common grams.
     groups = connected_components(links)
     firsts = (firsts.join(groups, "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     mixed = (firsts.groupBy("gram", "component").count().groupBy("gram")
              .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    firsts = written(firsts.join(mixed.select("gram", "main"), "gram"), "ngram-mixed")
+    firsts = firsts.join(mixed.select("gram", "main"), "gram")
+    firsts = written(firsts.join(sets.mapInArrow(_sketches, "id long, own long, sketch array<long>"), "id"), "ngram-mixed")
     others = firsts.select("gram", F.col("id").alias("a"), F.col("n").alias("m"), F.col("left").alias("room"),
-                           F.col("component").alias("other"))
-    more = (firsts.where("component <> main").join(others, "gram").where((F.col("component") != F.col("other")) & may_link)
+                           F.col("component").alias("other"), F.col("own").alias("own_a"), F.col("sketch").alias("sketch_a"))
+    differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_a", F.lit(i))))
+                 for i in range(SKETCH_BITS // 64))
+    may_agree = (F.col("own") + F.col("own_a") - differ) * (100 + percent) >= (F.col("n") + F.col("m")) * 2 * percent
+    more = (firsts.where("component <> main").join(others, "gram")
+            .where((F.col("component") != F.col("other")) & may_link & may_agree)
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
             .join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
     links = links.union(_verified(more, sets, percent)).union(copies)
