@@ -2,7 +2,7 @@
 split year, and before and after a cutoff in arrival time.
 
 Each variant aggregates the valid rows once into small per-(scenario,
-country) totals and scores every scenario with its own maxima by
+country) totals, writes these as a checkpoint, and scores every scenario with its own maxima by
 partitioning the scoring window by scenario.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave.config import materialize
 from riskweave.operators.canonical import distinct_valid_rows
 from riskweave.operators.scoring import country_totals, score_totals
 from riskweave.schema import TOTAL_COLUMNS
@@ -25,7 +26,7 @@ def cumulative_index(valid: DataFrame, time_col: str, as_of: str) -> DataFrame:
     cumulative totals are running sums over each country's (short) list of
     times.  Returns ``as_of``, country and all 12 index columns.
     """
-    per_time = country_totals(valid, ["country", time_col])
+    per_time = materialize(country_totals(valid, ["country", time_col]))
     times = (per_time.select(time_col).distinct()
                      .withColumn("_i", F.row_number().over(Window.orderBy(time_col)))
                      .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
@@ -82,7 +83,7 @@ def period_comparison(valid: DataFrame, split_year: int = 2000) -> DataFrame:
     """Index before and after a split year, each period with its own maxima, with ranks."""
     tagged = valid.withColumn(
         "scenario", F.when(F.col("year") < F.lit(split_year), F.lit("before")).otherwise(F.lit("after")))
-    scored = _ranked_scenarios(country_totals(tagged, ["scenario", "country"]))
+    scored = _ranked_scenarios(materialize(country_totals(tagged, ["scenario", "country"])))
     before = _side(scored, "before", {"safetyIndex": "indexBefore", "rank": "rankBefore"})
     after = _side(scored, "after", {"safetyIndex": "indexAfter", "rank": "rankAfter"})
     return (before.join(after, "country", "full")
@@ -99,7 +100,7 @@ def index_change_since(raw: DataFrame, cutoff: Column) -> DataFrame:
     taken per (tag, country), and the two scenarios are scored side by side.
     """
     rows = distinct_valid_rows(raw, {"_early": F.col("received_at") < cutoff})
-    split = country_totals(rows, ["_early", "country"])
+    split = materialize(country_totals(rows, ["_early", "country"]))
     sums = [F.sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS]
     after = split.groupBy("country").agg(*sums).withColumn("scenario", F.lit("after"))
     before = (split.filter("_early").drop("_early")

@@ -419,3 +419,33 @@ FROM ({VALID_INCIDENTS}) GROUP BY region, year
 """
 
 __all__ = [n for n in dir() if n.isupper()]
+
+
+def _folded(expr: str) -> str:
+    return f"lower(regexp_replace(nfc_normalize({expr}), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+
+
+# One row per country under all its spellings, from the latest version of each incident.
+_RECONCILED_TOTALS = f"""
+WITH valid AS (
+    SELECT * FROM (SELECT eventid, received_at, {_CANONICAL} FROM ({CLEANED_ROWS}))
+    WHERE country <> 'Unknown' AND year > 0),
+latest AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY received_at DESC, year DESC, nkill DESC, nwound DESC,
+        success DESC, suicide DESC, propertyDamage DESC, country DESC) = 1),
+codes AS (SELECT {_folded('country')} AS folded, min(iso_alpha) AS iso_alpha FROM country_codes GROUP BY 1),
+labels AS (SELECT iso_alpha, min(country) AS label FROM country_codes GROUP BY 1),
+named AS (
+    SELECT latest.* EXCLUDE (country), country AS spelling, iso_alpha, coalesce(label, {_folded('latest.country')}) AS country
+    FROM latest LEFT JOIN codes ON {_folded('latest.country')} = folded LEFT JOIN labels USING (iso_alpha))
+SELECT country, iso_alpha, count(DISTINCT spelling) AS spellings, {_TOTAL_SUMS}
+FROM named GROUP BY country, iso_alpha
+"""
+
+RECONCILED_SAFETY_INDEX = f"""
+SELECT country, iso_alpha, spellings, i.* EXCLUDE (country)
+FROM ({_index_from_totals(_RECONCILED_TOTALS, order=False)}) i
+JOIN (SELECT country, iso_alpha, spellings FROM ({_RECONCILED_TOTALS})) USING (country)
+ORDER BY safetyIndex DESC, country
+"""

@@ -21,11 +21,13 @@ from riskweave.operators import (
     approx,
     canonical,
     cleaning,
+    confidence,
     geo,
     history,
     models,
     profiles,
     quality,
+    reconciled,
     requests,
     scoring,
     views,
@@ -105,6 +107,20 @@ def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return cleaned
 
 
+def clean_incidents_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Cleaning job started from a header CSV of raw incidents; returns the written cleaned rows.
+
+    Without ``path``, the incidents table is first exported to such a file.
+    """
+    if path is None:
+        path = config.run_dir(spark, "raw_csv")
+        csv_io.write_csv(tables.incidents(spark, data_dir), path)
+    cleaned, _ = run_cleaning_job(spark, csv_io.read_raw_incidents(spark, path),
+                                  out_dir or config.run_dir(spark, "cleaned"))
+    return cleaned
+
+
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and distinct cleaned rows per cleaned country text."""
     return quality.deduplication_report(tables.incidents(spark, data_dir))
@@ -158,6 +174,16 @@ def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.safety_index(tables.incidents(spark, data_dir))
 
 
+def reconciled_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index with each incident counted once and each country scored under all its spellings."""
+    return reconciled.reconciled_safety_index(tables.incidents(spark, data_dir), tables.country_codes(spark, data_dir))
+
+
+def index_confidence(spark: SparkSession, data_dir: str, seed: int = 0, replicates: int = 400) -> DataFrame:
+    """Standard error of each country's index, and how often resampling keeps its risk band."""
+    return confidence.index_confidence(_valid(spark, data_dir), seed, replicates)
+
+
 def load_saved_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index as the index job does, then load the folder as the dashboard does."""
     out = out_dir or config.run_dir(spark, "saved_index")
@@ -422,13 +448,13 @@ def run_file_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tupl
 
     Returns (well-formed records, per-file audit).  Parsed records are written
     to ``{out_dir}/parsed`` so both outputs read them instead of reparsing,
-    and malformed records go to ``{out_dir}/quarantine``.
+    malformed records go to ``{out_dir}/quarantine``, and the audit to ``{out_dir}/report``.
     """
     exports.parse_records(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     exports.malformed_records(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    audit = exports.file_audit(lines, parsed)
-    return exports.well_formed_records(parsed), audit
+    exports.file_audit(lines, parsed).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return exports.well_formed_records(parsed), spark.read.parquet(f"{out_dir}/report")
 
 
 def ingest_incident_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

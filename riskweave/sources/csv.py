@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from riskweave.operators.scoring import rank_order, top_k
-from riskweave.schema import INDEX_SCHEMA
+from riskweave.schema import INDEX_SCHEMA, RAW_TIMESTAMP_COLUMNS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -60,6 +60,18 @@ def read_incidents(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
+def read_raw_incidents(spark: SparkSession, path: str) -> DataFrame:
+    """Read a standard header CSV of raw incidents, its columns in any order.
+
+    Every column is text but the two timestamps; a timestamp that can't be
+    read is null.  Empty fields are null.  Quoted fields may hold line breaks.
+    """
+    rows = spark.read.options(**{**READ_OPTIONS, "emptyValue": ""}).csv(path)
+    return rows.select(*[
+        F.col(f"`{c}`").try_cast("timestamp").alias(c) if c in RAW_TIMESTAMP_COLUMNS
+        else F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+
+
 def read_cleaned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every top-level part file of a cleaned-incidents folder as one table."""
     if schema is None:

@@ -161,7 +161,7 @@ def stream_hourly_arrivals(stream: DataFrame, out_dir: str, late_dir: str, check
     late = stream.filter(is_late)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        st.write_batch(batch, out_dir, batch_id)
+        st.write_changes(batch, out_dir, batch_id, ["windowStart", "region"])
 
     late_query = _start(late, "append", checkpoint + "/late", late_dir, available_now)
     counts_query = _start(counted, "update", checkpoint + "/counts", publish, available_now)
@@ -186,8 +186,8 @@ def stream_upsert_incidents(stream: DataFrame, out_dir: str, checkpoint: str,
     """Keep the current version of every incident: the one received last.
 
     Distinct raw rows are folded per eventid in Spark state (latest version
-    by ``received_at`` and a version count); each batch appends the changed
-    ids to a change log, so arrival order does not matter.
+    by ``received_at`` and a version count), so arrival order does not matter.
+    Each batch writes the changed ids, which are merged into the keyed table.
     """
     rows = cleaned_rows(stream.withColumn(DIGEST, row_digest(stream)))
     canon = canonical_columns()
@@ -202,6 +202,6 @@ def stream_upsert_incidents(stream: DataFrame, out_dir: str, checkpoint: str,
                              "versions"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        st.write_batch(batch, out_dir, batch_id)
+        st.write_changes(batch, out_dir, batch_id, ["eventid"])
 
     return _start(folded, "update", checkpoint, publish, available_now)

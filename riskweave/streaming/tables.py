@@ -9,7 +9,9 @@ without it is an interrupted write and readers ignore it.
   current table is the newest committed batch.
 * A *change log* folder holds only the keys that changed (update output
   mode, which emits a key's full current value); the current table is, per
-  key, the row of the newest batch that touched it.
+  key, the row of the newest batch that touched it.  Every tenth batch also
+  merges the log into one table, ``{path}/merged=N``, from which readers and
+  the next merge start, so neither reads all batches ever written.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(path) and fs.getFileStatus(path).isDirectory()
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids under ``path`` whose write completed (driver-side listing only)."""
+def committed_batches(spark: SparkSession, path: str, kind: str = "batch") -> list[int]:
+    """Batch ids of the ``kind=N`` folders under ``path`` whose write completed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,7 +50,7 @@ def committed_batches(spark: SparkSession, path: str) -> list[int]:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
+        if status.isDirectory() and name.startswith(f"{kind}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
@@ -74,9 +76,19 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(*[batch_path(path, i) for i in ids])
 
 
-def read_changes(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
+def write_changes(df: DataFrame, path: str, batch_id: int, keys: Sequence[str], merge_every: int = 10) -> None:
+    """Write one batch of changed rows; every ``merge_every`` batches, merge the log into one table."""
+    write_batch(df, path, batch_id)
+    if (batch_id + 1) % merge_every == 0:
+        current = read_changes(df.sparkSession, path, keys, before=batch_id)
+        current.write.mode("overwrite").parquet(f"{path.rstrip('/')}/merged={batch_id}")
+
+
+def read_changes(spark: SparkSession, path: str, keys: Sequence[str], schema=None,
+                 before: int | None = None) -> DataFrame:
     """Current rows of a change log: per key, the row of the newest batch.
 
+    Reads the newest merged table (older than batch ``before``, if given) and the batches after it.
     One hash aggregate keyed by ``keys`` (partial aggregation map-side).
     """
     ids = committed_batches(spark, path)
@@ -84,9 +96,11 @@ def read_changes(spark: SparkSession, path: str, keys: Sequence[str], schema=Non
         if schema is None:
             raise FileNotFoundError(f"no committed batch in {path}")
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(*[batch_path(path, i) for i in ids]).withColumn(
-        "_batch", F.element_at(F.split(F.input_file_name(), "/batch="), -1))
-    log = log.withColumn("_batch", F.split("_batch", "/")[0].cast("bigint"))
+    merged = [i for i in committed_batches(spark, path, "merged") if before is None or i < before][-1:]
+    folders = [f"{path.rstrip('/')}/merged={i}" for i in merged]
+    folders += [batch_path(path, i) for i in ids if not merged or i > merged[0]]
+    log = spark.read.parquet(*folders).withColumn(
+        "_batch", F.regexp_extract(F.input_file_name(), r".*/(?:batch|merged)=(\d+)/", 1).cast("bigint"))
     values = [c for c in log.columns if c not in keys and c != "_batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

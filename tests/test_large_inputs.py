@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import approx, models, profiles
 from riskweave.plans import jobs, streams
-from riskweave.sources import exports
+from riskweave.sources import csv, exports, tables
+from riskweave.streaming import tables as st
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,34 @@ def test_streams_read_a_folder_table(spark, folder, small_dir):
 
 def test_saved_cleaned_rows_score_like_raw_ones(spark, small_dir):
     assert jobs.safety_index_from_cleaned(spark, small_dir).collect() == jobs.safety_index(spark, small_dir).collect()
+
+
+def test_cleaning_starts_from_a_header_csv(spark, data_root, tmp_path):
+    for folder in ("sf0.001", "odd"):
+        raw = tables.incidents(spark, os.path.join(data_root, folder))
+        empty_as_null = raw.select(*[F.nullif(c, F.lit("")).alias(c) if t == "string" else c for c, t in raw.dtypes])
+        want, _ = jobs.run_cleaning_job(spark, empty_as_null, str(tmp_path / folder / "want"))
+        path = str(tmp_path / folder / "raw")
+        csv.write_csv(raw.select(*reversed(raw.columns)), path)
+        got = jobs.clean_incidents_csv(spark, "", path)
+        assert got.count() == want.count()
+        assert got.select(*want.columns).exceptAll(want).isEmpty()
+        assert jobs.clean_incidents_csv(spark, os.path.join(data_root, folder)).exceptAll(want).isEmpty()
+
+
+def test_ingest_writes_its_report(spark, small_dir, tmp_path):
+    jobs.ingest_incident_files(spark, small_dir, str(tmp_path))
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert sorted(report.collect()) == sorted(jobs.file_audit(spark, small_dir).collect())
+
+
+def test_changes_merge_into_one_table(spark, tmp_path):
+    path, last = str(tmp_path), {}
+    for batch in (0, 1, 2, 3, 3, 4):  # batch 3 runs again, as after a restart
+        rows = [(k, batch * 10 + k) for k in range(batch, batch + 3)]
+        last.update(rows)
+        st.write_changes(spark.createDataFrame(rows, "k long, v long"), path, batch, ["k"], merge_every=2)
+    assert st.committed_batches(spark, path, "merged") == [1, 3]
+    current = st.read_changes(spark, path, ["k"])
+    assert dict(map(tuple, current.collect())) == last
+    assert {f.split("/")[-2] for f in current.inputFiles()} == {"merged=3", "batch=4"}

@@ -46,10 +46,11 @@ PAIRS = {
     "approx_heavy_countries": (jobs.approx_heavy_countries, sql.APPROX_HEAVY_COUNTRIES),
     "view_request_details": (jobs.view_request_details, sql.VIEW_REQUEST_DETAILS),
     "view_request_rankings": (jobs.view_request_rankings, sql.VIEW_REQUEST_RANKINGS),
+    "reconciled_safety_index": (jobs.reconciled_safety_index, sql.RECONCILED_SAFETY_INDEX),
     "region_year_matrix": (jobs.region_year_matrix, sql.REGION_YEAR_MATRIX),
 }
 ORDERED = {"safety_index", "risk_levels", "risk_distribution", "safest_countries", "most_casualties",
-           "country_list", "summary_table", "unmapped_countries", "risk_report"}
+           "country_list", "summary_table", "unmapped_countries", "risk_report", "reconciled_safety_index"}
 
 
 def _norm(row):

@@ -56,3 +56,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert other == utc
+
+
+def test_history_reads_checkpointed_totals(spark, data_root):
+    from riskweave.plans import jobs
+    d = os.path.join(data_root, "sf0.001")
+    for job in (jobs.index_history, jobs.period_comparison, jobs.band_transitions):
+        assert "ReadSchema" not in _plan(job(spark, d))
