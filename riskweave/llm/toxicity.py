@@ -57,19 +57,22 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", per_cla
     """Feature hashes, sorted, and their weights, from about ``per_class`` rows of each label.
 
     Other rows aren't used: that many texts fit one task, where learning runs
-    row by row in the order of a hash.  Without rows the model is a bias of zero.
+    row by row in the order of a hash.  The bias then makes up for the different
+    shares taken of the labels, so that scores are probabilities in the whole
+    table, whatever its size.  Without rows the model is a bias of zero.
     """
     sample = sample_by_class(labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")),
                              "label", per_class)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [np.zeros(0, np.uint64)], []
+        rows, labels, shares = [np.zeros(0, np.uint64)], [], {}
         for batch in batches:
             keys, owner = features(batch["text"])
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(1, len(batch)))
             rows += [np.append(BIAS, x) for x in np.split(keys[order], cuts)]
             labels += batch["label"].to_pylist()
+            shares.update(zip(batch["label"].to_pylist(), batch["share"].to_pylist()))
         keys, counts = counted(np.concatenate(rows))
         keys = keys[(counts > 1) | (keys == BIAS)]  # a feature of one row says nothing about others
         found = []
@@ -77,6 +80,7 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", per_cla
             at = np.minimum(np.searchsorted(keys, x), len(keys) - 1)
             found.append(counted(at[keys[at] == x])[0])
         weights = ftrl(found, np.array(labels), max(len(keys), 1))
+        weights[0] += np.log(shares.get(0.0, 1.0) / shares.get(1.0, 1.0))
         used = np.flatnonzero(weights[:len(keys)])
         yield pa.RecordBatch.from_pydict({"key": keys[used].view(np.int64), "weight": weights[used]})
 

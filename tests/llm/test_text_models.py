@@ -73,3 +73,13 @@ def test_toxic_words_are_learned(spark):
     assert all(0 <= r["score"] < 0.3 for r in odd.collect()) and odd.count() == len(ODD)
     empty = toxicity.learn(docs.where("false").withColumn("toxic", F.lit(1)))
     assert toxicity.score_toxicity(docs.limit(1), empty).first()["score"] == 0.5
+
+
+def test_toxic_share_does_not_depend_on_the_sample(spark):
+    # Made up for the test: one text in ten is labelled toxic, and its words don't tell which.
+    texts = sentences(5, "abcdef", 3000)
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], SCHEMA)
+    labelled = docs.withColumn("toxic", (F.col("doc_id") % 10 == 0).cast("int"))
+    for per_class in (150, 4000):
+        scores = toxicity.score_toxicity(docs, toxicity.learn(labelled, per_class=per_class)).agg(F.avg("score")).first()[0]
+        assert 0.05 < scores < 0.2
