@@ -61,8 +61,12 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", per_cla
     shares taken of the labels, so that scores are probabilities in the whole
     table, whatever its size.  Without rows the model is a bias of zero.
     """
-    sample = sample_by_class(labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")),
-                             "label", per_class)
+    return learn_sample(sample_by_class(
+        labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")), "label", per_class))
+
+
+def learn_sample(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The same from a sample already drawn: columns text, label and share."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels, shares = [np.zeros(0, np.uint64)], [], {}
@@ -122,11 +126,17 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string")) % 4 == 2
 
 
-def toxic_documents(spark, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Score all documents; labels of a fixed quarter, chosen by id, are kept from learning."""
+def toxic_documents(spark, data_dir: str, threshold: float = 0.3, per_class: int = 4000) -> DataFrame:
+    """Score all documents; labels of a fixed quarter, chosen by id, are kept from learning.
+
+    Labels meet hashes of the texts, so that only the texts of the sample are moved.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    labelled = hashed.select("doc_id", "hash").join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
+    chosen = sample_by_class(labelled.select("hash", F.col("toxic").cast("double").alias("label")), "label", per_class)
+    model = learn_sample(hashed.join(F.broadcast(chosen), "hash").select("text", "label", "share").distinct())
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm import language_id, toxicity
 from riskweave.llm.language_model import score_texts
+from riskweave.llm.samples import sample_by_class
 
 SCHEMA = "doc_id long, text string, lang string, training string"
 ODD = [None, "", "  ", "1 2 3", "Ñ", "a" * 100_000]
@@ -83,3 +84,12 @@ def test_toxic_share_does_not_depend_on_the_sample(spark):
     for per_class in (150, 4000):
         scores = toxicity.score_toxicity(docs, toxicity.learn(labelled, per_class=per_class)).agg(F.avg("score")).first()[0]
         assert 0.05 < scores < 0.2
+
+
+def test_copies_enter_a_sample_once(spark):
+    texts = [f"text {i}" for i in range(400)]
+    for copied in texts[:8]:  # whichever text has the copies, the sample keeps its size
+        rows = spark.createDataFrame([(t, "a") for t in texts + [copied] * 400] + [("b", "b"), ("c", None)], "text string, lang string")
+        sample = [tuple(r) for r in sample_by_class(rows, "lang", 200).collect()]
+        assert len(set(sample)) == len(sample) and 150 < len(sample) < 250
+        assert ("b", "b", 1.0) in sample and {r[2] for r in sample} == {0.5, 1.0}
