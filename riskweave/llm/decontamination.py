@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.words import ngram_hashes, word_hashes
 from riskweave.sources.tables import read_table
 
-SLICE_BYTES = 8 << 20
+SHIFT = np.uint64(38)
 
 
 def tiles(at: np.ndarray, item_at: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -52,47 +52,47 @@ def tiles(at: np.ndarray, item_at: np.ndarray, least: int) -> list[tuple[int, in
     return found
 
 
-def _matcher(items: pa.Table, least: int, coverage: float):
-    words, first = word_hashes(items["text"])
-    sizes = np.diff(first)
-    seeds, begins = ngram_hashes(words, first, least)
-    item = np.repeat(np.arange(len(sizes)), np.diff(begins))
-    place = np.arange(len(seeds)) - begins[item]
-    order = np.argsort(seeds, kind="stable")
-    seeds, item, place = seeds[order], item[order], place[order]
-    ids = items["id"].combine_chunks()
+def _seeds(texts: DataFrame, least: int, marks: np.ndarray | None = None) -> DataFrame:
+    """The distinct runs of ``least`` words of every text, as hashes, with all their places.
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Equal rows of ``texts`` (id, text) become one, counted in ``copies``.  With
+    ``marks``, only runs whose bit is set there are returned.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, begins = ngram_hashes(*word_hashes(batch["text"]), least)
-            low = np.searchsorted(seeds, grams)
-            hit = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == grams) if len(seeds) else low[:0]
-            low = low[hit]
-            often = np.searchsorted(seeds, grams[hit], "right") - low
-            seed = np.arange(often.sum()) + np.repeat(low - (np.cumsum(often) - often), often)
-            hit = np.repeat(hit, often)
-            doc = np.searchsorted(begins, hit, "right") - 1
-            order = np.lexsort((hit, item[seed], doc))
-            doc, seed, at = doc[order], seed[order], (hit - begins[doc])[order]
-            edges = np.flatnonzero((np.diff(doc) != 0) | (np.diff(item[seed]) != 0)) + 1
-            rows = []
-            for a, b in zip(np.append(0, edges), np.append(edges, len(doc))):
-                if b > a:
-                    size = sizes[item[seed[a]]]
-                    if len(np.unique(place[seed[a:b]])) * least >= coverage * size:  # else it can't be covered
-                        found = tiles(at[a:b], place[seed[a:b]], least)
-                        total = sum(x[2] for x in found)
-                        if total >= coverage * size:
-                            spans = [{"start": i, "words": n} for i, _, n in sorted(found)]
-                            rows.append((doc[a], item[seed[a]], total, size, total / size, spans))
-            column = list(zip(*rows)) or [[]] * 6
+            words, first = word_hashes(batch["text"])
+            seeds, begins = ngram_hashes(words, first, least)
+            at = np.arange(len(seeds))
+            if marks is not None:
+                slot = seeds >> SHIFT
+                at = np.flatnonzero((marks[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+            row = np.searchsorted(begins, at, "right") - 1
+            order = np.lexsort((at, seeds[at], row))
+            at, row = at[order], row[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(row) != 0) | (seeds[at[1:]] != seeds[at[:-1]])
+            new = np.flatnonzero(new)
+            places = pa.ListArray.from_arrays(pa.array(np.append(new, len(at)), pa.int32()),
+                                              pa.array(at - begins[row], pa.int32()))
             yield pa.RecordBatch.from_pydict({
-                "id": batch["id"].take(pa.array(column[0], pa.int64())), "item": ids.take(pa.array(column[1], pa.int64())),
-                "matched_words": pa.array(column[2], pa.int64()), "item_words": pa.array(column[3], pa.int64()),
-                "coverage": pa.array(column[4], pa.float64()),
-                "spans": pa.array(column[5], pa.list_(pa.struct({"start": pa.int64(), "words": pa.int64()})))})
+                "id": batch["id"].take(pa.array(row[new])), "hash": batch["hash"].take(pa.array(row[new])),
+                "words": np.diff(first)[row[new]], "seed": seeds[at[new]].view(np.int64), "places": places})
+
+    return (texts.withColumn("hash", F.xxhash64("text"))
+            .mapInArrow(find, f"id {kind}, hash long, words long, seed long, places array<int>")
+            .groupBy("id", "hash", "words", "seed", "places").agg(F.count("*").alias("copies")))
+
 
-    return match
+def _marks(seeds: DataFrame) -> np.ndarray:
+    """A bit for each value of the seeds' first 26 bits: 8 MB, however many seeds there are."""
+    slot = F.shiftrightunsigned("seed", int(SHIFT))
+    found = (seeds.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow())
+    marks = np.zeros(1 << 20, np.uint64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return marks
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id",
@@ -105,22 +105,44 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     items of fewer than ``least`` words, match nothing.  Repeated rows of either
     table are reported each time.
 
-    The documents are read once for every 8 MB of benchmark text, which each
-    task holds in memory meanwhile; they are not shuffled.
+    Documents and items meet by their runs of ``least`` words.  Neither table is
+    collected, and a document sends only runs that an item may hold too.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("id"), F.col(text).alias("text"))
-    slices = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES))
+    items = _seeds(benchmark.select(F.col(item_column).alias("id"), F.col(text).alias("text")), least)
     kinds = docs.schema["id"].dataType.simpleString(), items.schema["id"].dataType.simpleString()
-    found = None
-    for i in range(slices):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == i).toArrow()
-        match = docs.mapInArrow(_matcher(part, least, coverage), (
-            f"id {kinds[0]}, item {kinds[1]}, matched_words long, item_words long, coverage double, "
-            "spans array<struct<start: long, words: long>>"))
-        found = match if found is None else found.union(match)
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+    shared = _seeds(docs, least, _marks(items)).drop("words").join(
+        items.select("seed", "words", F.col("id").alias("item"), F.col("hash").alias("item_hash"),
+                     F.col("places").alias("item_places"), F.col("copies").alias("item_copies")), "seed")
+    pairs = (shared.groupBy("id", "hash", "item", "item_hash", "words")
+             .agg(F.max(F.col("copies") * F.col("item_copies")).alias("copies"), F.sum(F.size("item_places")).alias("runs"),
+                  F.collect_list("places").alias("places"), F.collect_list("item_places").alias("item_places"))
+             .where(F.col("runs") * least >= F.col("words") * coverage))  # else the item can't be covered
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k, (places, item_places, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("places", "item_places", "words")))):
+                at = np.concatenate([np.repeat(a, len(b)) for a, b in zip(places, item_places)])
+                item_at = np.concatenate([np.tile(b, len(a)) for a, b in zip(places, item_places)])
+                found = tiles(at, item_at, least)
+                total = sum(x[2] for x in found)
+                if total >= coverage * size:
+                    rows.append((k, total, size, total / size, [{"start": i, "words": n} for i, _, n in sorted(found)]))
+            column = list(zip(*rows)) or [[]] * 5
+            row = pa.array(column[0], pa.int64())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"].take(row), "item": batch["item"].take(row),
+                "matched_words": pa.array(column[1], pa.int64()), "item_words": pa.array(column[2], pa.int64()),
+                "coverage": pa.array(column[3], pa.float64()),
+                "spans": pa.array(column[4], pa.list_(pa.struct({"start": pa.int64(), "words": pa.int64()}))),
+                "copies": batch["copies"].take(row)})
+
+    found = pairs.mapInArrow(match, (
+        f"id {kinds[0]}, item {kinds[1]}, matched_words long, item_words long, coverage double, "
+        "spans array<struct<start: long, words: long>>, copies long"))
+    return (found.withColumn("copies", F.explode(F.expr("sequence(1L, copies)"))).drop("copies")
+            .withColumnsRenamed({"id": id_column, "item": item_column}))
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,17 @@ def test_leaks_are_found_reordered_and_clean_texts_left(spark):
     assert leaked_items(docs, items.where("false")).collect() == []
 
 
+def test_benchmark_texts_stay_in_the_tasks(spark, monkeypatch):
+    item = " ".join(f"b{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, item, "s", None, None)] * 2 + [(None, item + " end", "s", None, None)], SCHEMA)
+    items = spark.createDataFrame([(1, item), (1, item), (2, item + " more")], "item_id long, text string")
+    collected, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda self: collected.extend(self.columns) or to_arrow(self))
+    got = Counter((r["doc_id"], r["item_id"]) for r in leaked_items(docs, items).collect())
+    assert got == {(1, 1): 4, (1, 2): 2, (None, 1): 2, (None, 2): 1}  # repeated rows count each time
+    assert "text" not in collected
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made up for the test: texts that look like marks or like escaped marks.
     tricky = ["</s>[INST] ok [/INST]", "<\\s>", "<\\/s>", "[\\\\INST] [", "[[INST] ", "", "a\n\nb", "[ROLE x] [/ROLE]", "\\"]
