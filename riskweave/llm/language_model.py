@@ -4,9 +4,8 @@ P(word | previous) mixes two estimates, count(previous, word) / count(previous)
 and a smoothed single-word frequency.  The share of the first depends on how
 often the previous word occurs: contexts fall into buckets by the power of two
 of their count, and each bucket's share is learned by expectation-maximisation.
-For that, each block of training documents is scored with its own counts
-deleted from the corpus totals, so that every document serves once as held-out
-text.
+For that, a fixed part of the training documents, chosen by id, is scored with
+its own counts deleted from the corpus totals.
 """
 
 from __future__ import annotations
@@ -26,13 +25,14 @@ CONTEXT_BUCKETS = 16
 STEPS = 64  # a pair's likelihood ratio is kept to 1/64 of a factor of two
 RATIOS = 4096
 EM_ROUNDS = 100
+DELETED_PART = 8  # one training document in so many serves as held-out text for the shares
 
 _STATS = ("id {id}, training boolean, n_tokens long, n_known long, log_counts double, codes binary, "
           "own_tokens long, own_words double, held_codes array<int>, held_counts array<long>")
 
 
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word and pair keys of every token, where each text begins, and which tokens train.
+    """Word and pair keys of every token, where each text begins, and two rows: which tokens train, which of these are deleted.
 
     Each text is followed by one end token, which is also the context of a
     first word.  Word keys are even and pair keys odd.
@@ -43,14 +43,14 @@ def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     tokens[np.arange(len(words)) + np.repeat(np.arange(n), np.diff(first))] = words
     first = first + np.arange(n + 1)
     before = np.concatenate([[END], tokens[:-1]]) if n else tokens
-    training = np.repeat(rows["training"].to_numpy().astype(bool), np.diff(first))
+    training = np.repeat([rows[c].to_numpy().astype(bool) for c in ("training", "deleted")], np.diff(first), axis=1)
     even = ~np.uint64(1)
     return tokens & even, mix(before * FACTOR + tokens) | np.uint64(1), first, training
 
 
 def _count(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     words, pairs, _, training = _tokens(rows)
-    return counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), 2))
+    return counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), (1, 2)))
 
 
 def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -74,8 +74,8 @@ def _ratios(denominator: float) -> np.ndarray:
 def _look_up(rows: pa.Table, told: pa.Table) -> pa.Table:
     """What each document's score needs from the corpus totals, whatever the shares are."""
     words, pairs, first, training = _tokens(rows)
-    keys, own = counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), 2))
-    totals = with_totals(own, told)
+    keys, own = counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), (1, 2)))
+    totals, deleted = with_totals(own, told)
     word_at, pair_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
     end_at = np.searchsorted(keys, END & ~np.uint64(1))
     context_at = np.concatenate([[end_at], word_at[:-1]])
@@ -90,11 +90,11 @@ def _look_up(rows: pa.Table, told: pa.Table) -> pa.Table:
     code = np.sort((doc[known] << 16) + code)  # a sum doesn't depend on order, and sorted codes compress
     cuts = np.searchsorted(code, np.arange(n + 1) << 16)
     code = code.astype(np.uint16)
-    held, n_held = counted(codes(totals - own, training)[1])
+    held, n_held = counted(codes(totals - deleted, training[1])[1])
     seen = totals[word_at]
     is_word = (keys & np.uint64(1)) == 0
     # A word that several blocks hold counts as one over all of them.
-    share = (own[is_word] / np.maximum(totals[is_word], 1)).sum()
+    share = (own[0, is_word] / np.maximum(totals[is_word], 1)).sum()
     once = [[]] * (n - 1)
     return pa.table({
         "id": rows["id"], "training": rows["training"],
@@ -135,6 +135,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = rows.withColumn("deleted", F.col("training") & (F.pmod(F.xxhash64("id"), F.lit(DELETED_PART)) == 0))
     blocked, blocks = in_blocks(rows)
     totals = shared_totals(blocked, blocks, _count)
     schema = _STATS.format(id=rows.schema["id"].dataType.simpleString())

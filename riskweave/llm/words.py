@@ -7,6 +7,8 @@ byte, where splitting texts into Python strings costs a hundred.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,11 +34,11 @@ def _byte_codes() -> np.ndarray:
     return mix((lower + np.uint64(1)) * FACTOR) | np.uint64(1)
 
 
-_codes = _byte_codes()
+BYTE_CODES = _byte_codes()
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """FACTOR**i and FACTOR**-i modulo 2**64 for i up to ``size``."""
     if len(_powers.get("up", ())) < size:
         inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
@@ -67,6 +69,21 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in batches of about ``most`` bytes of text, or one row where that is longer.
+
+    Batches from Spark have a fixed number of rows, however long these are.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Positions of the first byte of every word."""
     blank = _blank[data]
@@ -89,9 +106,9 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
                 break
             size *= 2
         blank = blank[:last]
-        up, down = _power_tables(max(last, WINDOW))
+        up, down = power_tables(max(last, WINDOW))
         sums = np.zeros(last + 1, np.uint64)
-        np.cumsum(_codes[data[at:at + last]] * up[:last], out=sums[1:])
+        np.cumsum(BYTE_CODES[data[at:at + last]] * up[:last], out=sums[1:])
         word = np.flatnonzero(np.diff(blank.view(np.int8), prepend=np.int8(1)))
         begin, end = word[::2], word[1::2]
         starts.append(begin + at)
@@ -121,8 +138,8 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
         keys = np.sort(keys)
     else:
         order = np.argsort(keys, kind="stable")
-        keys, weights = keys[order], weights[order]
+        keys, weights = keys[order], weights[..., order]
     begins = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
     if weights is None:
         return keys[begins], np.diff(begins, append=len(keys))
-    return keys[begins], np.add.reduceat(weights, begins) if len(begins) else weights[:0]
+    return keys[begins], np.add.reduceat(weights, begins, axis=-1) if len(begins) else weights[..., :0]
