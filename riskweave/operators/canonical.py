@@ -26,17 +26,9 @@ def _non_negative(c: str) -> Column:
     return F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(0))
 
 
-def default_labels(df: DataFrame, cols: Iterable[str], label: str = UNKNOWN) -> DataFrame:
-    """Replace missing (null, empty or blank) labels in ``cols`` with ``label``."""
-    def fill(c):
-        v = strip_ws(c)
-        return F.when(v.isNull() | (v == ""), F.lit(label)).otherwise(v)
-    return df.withColumns({c: fill(c) for c in cols if c in df.columns})
-
-
-def damage_flag(df: DataFrame, col: str = "property") -> DataFrame:
-    """``propertyDamage`` = 1 when the parsed property code is 1, else 0 (null and -9 included)."""
-    return df.withColumn("propertyDamage", F.when(F.col(col) == 1, F.lit(1)).otherwise(F.lit(0)))
+def damage_flag(c: str) -> Column:
+    """1 when the parsed property code is 1, else 0 (null and -9 included)."""
+    return F.when(F.col(c) == 1, F.lit(1)).otherwise(F.lit(0))
 
 
 def canonical_columns() -> dict[str, Column]:
@@ -52,7 +44,7 @@ def canonical_columns() -> dict[str, Column]:
         "targetType": label_or_unknown("targtype1_txt"),
         "weaponType": label_or_unknown("weaptype1_txt"),
         "region": label_or_unknown("region_txt"),
-        "propertyDamage": F.when(F.col("property") == 1, F.lit(1)).otherwise(F.lit(0)),
+        "propertyDamage": damage_flag("property"),
     }
 
 
@@ -86,6 +78,21 @@ def distinct_valid_rows(raw: DataFrame, extra: Mapping[str, Column] | None = Non
     return projected.filter(is_valid()).dropDuplicates().drop(DIGEST)
 
 
+def latest_valid(raw: DataFrame, columns: Mapping[str, Column], also: Column | None = None) -> DataFrame:
+    """Per eventid, ``columns`` of the valid row received last; ties go to the largest of them, in their order.
+
+    ``columns`` are expressions over a cleaned row, and rows where the condition
+    ``also`` on them fails are left out before.  A maximum ignores repeats, so no
+    distinct is needed, and each task sends one row per id.
+    """
+    canonical = canonical_columns()
+    rows = cleaned_rows(raw).select("eventid", "received_at", *[
+        e.alias(n) for n, e in {"country": canonical["country"], "year": canonical["year"], **columns}.items()])
+    rows = rows.where(is_valid() if also is None else is_valid() & also)
+    return (rows.groupBy("eventid").agg(F.max(F.struct("received_at", *columns)).alias("_row"))
+            .select("eventid", *[F.col(f"_row.{c}").alias(c) for c in columns]))
+
+
 def valid_incidents(raw: DataFrame) -> DataFrame:
     """The canonical rows the safety index counts, one per distinct cleaned row."""
     return distinct_valid_rows(raw)

@@ -26,33 +26,18 @@ from riskweave.schema import (
 DIGEST = "_rowDigest"
 
 
-def trim_columns(df: DataFrame) -> DataFrame:
-    """Strip U+0020 spaces around every string value; other types pass through."""
-    return df.select(*[
-        space_trim(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def coerce_ints(df: DataFrame, cols: Iterable[str] = LENIENT_INT_COLUMNS) -> DataFrame:
     """Parse the listed columns leniently into INT; unparsable values become null."""
     present = [c for c in cols if c in df.columns]
     return df.withColumns({c: lenient_int(c) for c in present})
 
 
-def fill_defaults(df: DataFrame, cols: Iterable[str] = ZERO_FILL_COLUMNS, value: int = 0) -> DataFrame:
-    """Replace nulls in the listed columns by ``value``."""
-    present = [c for c in cols if c in df.columns]
-    return df.fillna(value, subset=present) if present else df
-
-
 def cleaned_rows(raw: DataFrame, lenient: Iterable[str] = LENIENT_INT_COLUMNS,
                  zero_fill: Iterable[str] = ZERO_FILL_COLUMNS) -> DataFrame:
     """Trim, parse and fill each raw row in one projection; repeats are still present.
 
-    Equivalent to ``fill_defaults(coerce_ints(trim_columns(raw)))``.  The
-    lenient parse strips all surrounding whitespace itself, so it reads the
-    raw value directly.
+    U+0020 spaces around every string value go; other types pass through.  The
+    ``lenient`` columns are parsed as INT, with 0 for a null in ``zero_fill``.
     """
     lenient, zero_fill = set(lenient), set(zero_fill)
     out = []
@@ -70,21 +55,15 @@ def cleaned_rows(raw: DataFrame, lenient: Iterable[str] = LENIENT_INT_COLUMNS,
     return raw.select(*out)
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """Keep one row per distinct whole row, nulls comparing equal."""
-    return df.dropDuplicates()
+def distinct_rows(rows: DataFrame, drop: Iterable[str] = ()) -> DataFrame:
+    """One row per distinct whole row, nulls comparing equal, without the columns ``drop``.
 
-
-def deduplicate_keeping(df: DataFrame, keep: Iterable[str | F.Column]) -> DataFrame:
-    """Distinct whole rows of ``df``, projected on ``keep`` (multiplicity of the projection kept).
-
-    The distinct is taken on the kept columns plus a fingerprint of the whole
-    row, so only those are shuffled, never the wide free text.
+    Rows that differ only in dropped columns all stay.  Those columns enter the
+    distinct as a fingerprint, so free text never crosses the network.
     """
-    keep = list(keep)
-    return (df.select(*keep, row_digest(df).alias(DIGEST))
-              .dropDuplicates()
-              .drop(DIGEST))
+    dropped = [c for c in rows.columns if c in set(drop)]
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in dropped]
+    return rows.select(*kept, row_digest(rows, dropped).alias(DIGEST)).dropDuplicates().drop(DIGEST)
 
 
 def non_null_counts(df: DataFrame) -> DataFrame:
@@ -108,17 +87,6 @@ def empty_columns(df: DataFrame) -> list[str]:
     return [r["column_name"] for r in non_null_counts(df).filter("empty").collect()]
 
 
-def drop_empty_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Drop columns with no non-null value, except those in ``keep`` (one aggregation)."""
-    keep = set(keep)
-    return df.drop(*[c for c in empty_columns(df) if c not in keep])
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str] = FREE_TEXT_COLUMNS) -> DataFrame:
-    """Drop the listed columns where present."""
-    return df.drop(*[c for c in cols if c in df.columns])
-
-
 def clean_incidents(raw: DataFrame, drop: Iterable[str] = FREE_TEXT_COLUMNS,
                     keep: Iterable[str] = INDEX_INPUT_COLUMNS,
                     empty: Iterable[str] | None = None) -> DataFrame:
@@ -132,16 +100,7 @@ def clean_incidents(raw: DataFrame, drop: Iterable[str] = FREE_TEXT_COLUMNS,
     rows = cleaned_rows(raw)
     if empty is None:
         empty = empty_columns(rows)
-    keep = set(keep)
-    gone = set(drop) | {c for c in empty if c not in keep}
-    out = [c for c in rows.columns if c not in gone]
-    dropped_text = [c for c in rows.columns if c in set(drop)]
-    if not dropped_text:
-        return rows.select(*out).dropDuplicates()
-    # Distinct over the whole row: kept columns plus a digest of the dropped text.
-    return (rows.select(*out, row_digest(rows, dropped_text).alias(DIGEST))
-                .dropDuplicates()
-                .drop(DIGEST))
+    return distinct_rows(rows, set(drop) | (set(empty) - set(keep)))
 
 
 def cleaning_audit(spark, raw_rows: int, raw_columns: int, cleaned_rows_: int) -> DataFrame:

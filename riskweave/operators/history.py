@@ -18,7 +18,12 @@ from riskweave.schema import TOTAL_COLUMNS
 
 
 def cumulative_index(valid: DataFrame, time_col: str, as_of: str) -> DataFrame:
-    """The index as it stood after each value T of ``time_col``: rows with time <= T.
+    """The index as it stood after each value T of ``time_col``: rows with time <= T."""
+    return cumulative_scores(country_totals(valid, ["country", time_col]), time_col, as_of)
+
+
+def cumulative_scores(totals: DataFrame, time_col: str, as_of: str) -> DataFrame:
+    """The index after each value T of ``time_col``, from totals per country and time.
 
     One row per (``as_of``, country) from the country's first time on, with
     maxima taken within each T.  Times are numbered densely so each country
@@ -26,7 +31,7 @@ def cumulative_index(valid: DataFrame, time_col: str, as_of: str) -> DataFrame:
     cumulative totals are running sums over each country's (short) list of
     times.  Returns ``as_of``, country and all 12 index columns.
     """
-    per_time = materialize(country_totals(valid, ["country", time_col]))
+    per_time = materialize(totals)
     times = (per_time.select(time_col).distinct()
                      .withColumn("_i", F.row_number().over(Window.orderBy(time_col)))
                      .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())))
@@ -50,6 +55,18 @@ def index_history(valid: DataFrame) -> DataFrame:
     return scored.select("asOfYear", "country", "safetyIndex", "riskLevel", "totalIncidents", "casualties")
 
 
+def band_changes(scored: DataFrame) -> DataFrame:
+    """Days on which a country's band differs from that of the day before it in ``scored``; the first band is a change."""
+    before = F.lag("riskLevel").over(Window.partitionBy("country").orderBy("day"))
+    return (scored.select("day", "country", before.alias("bandBefore"), F.col("riskLevel").alias("bandAfter"), "safetyIndex")
+            .where(~F.col("bandBefore").eqNullSafe(F.col("bandAfter"))))
+
+
+def arrival_day() -> Column:
+    """UTC calendar day of ``received_at``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+
+
 def band_transitions(raw: DataFrame) -> DataFrame:
     """Arrival days on which a country's band changed as the index accumulated.
 
@@ -57,15 +74,9 @@ def band_transitions(raw: DataFrame) -> DataFrame:
     received up to that day); a row is reported where a country's band
     differs from its band on the previous arrival day it was scored.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    rows = distinct_valid_rows(raw, {"arrivalDay": day})
-    scored = cumulative_index(rows, "arrivalDay", "day")
-    prev = Window.partitionBy("country").orderBy("day")
-    return (scored.select("country", "day", "safetyIndex", "riskLevel",
-                          F.lag("riskLevel").over(prev).alias("bandBefore"))
-                  .filter(F.col("bandBefore").isNotNull() & (F.col("bandBefore") != F.col("riskLevel")))
-                  .select("country", "day", "bandBefore", F.col("riskLevel").alias("bandAfter"),
-                          F.col("safetyIndex").alias("indexAfter")))
+    rows = distinct_valid_rows(raw, {"arrivalDay": arrival_day()})
+    return (band_changes(cumulative_index(rows, "arrivalDay", "day")).where("bandBefore is not null")
+            .select("country", "day", "bandBefore", "bandAfter", F.col("safetyIndex").alias("indexAfter")))
 
 
 def _ranked_scenarios(totals: DataFrame) -> DataFrame:

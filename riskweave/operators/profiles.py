@@ -109,7 +109,8 @@ def country_trend(valid: DataFrame) -> DataFrame:
                        .otherwise(slope).alias("slope"))
 
 
-def _coordinate(c: str, bound: float):
+def coordinate(c: str, bound: float):
+    """A decimal number of degrees within ``bound`` of zero, else null."""
     text = strip_ws(c)
     v = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     return F.when((v >= -bound) & (v <= bound), v)
@@ -117,8 +118,8 @@ def _coordinate(c: str, bound: float):
 
 def incident_geo_grid(raw: DataFrame) -> DataFrame:
     """Valid incidents binned into one-degree cells with casualties."""
-    rows = distinct_valid_rows(raw, {"_lat": _coordinate("latitude", 90.0),
-                                     "_lon": _coordinate("longitude", 180.0)})
+    rows = distinct_valid_rows(raw, {"_lat": coordinate("latitude", 90.0),
+                                     "_lon": coordinate("longitude", 180.0)})
     return (rows.filter(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
                 .groupBy(F.floor("_lat").cast("int").alias("latCell"),
                          F.floor("_lon").cast("int").alias("lonCell"))

@@ -36,11 +36,11 @@ def country_totals(valid: DataFrame, key: str | Sequence[str] = "country") -> Da
     keys = [key] if isinstance(key, str) else list(key)
     return valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("totalIncidents"),
-        F.coalesce(F.sum("nkill"), F.lit(0)).cast("bigint").alias("totalKilled"),
-        F.coalesce(F.sum("nwound"), F.lit(0)).cast("bigint").alias("totalWounded"),
-        F.coalesce(F.sum("success"), F.lit(0)).cast("bigint").alias("successfulAttacks"),
-        F.coalesce(F.sum("suicide"), F.lit(0)).cast("bigint").alias("suicideAttacks"),
-        F.coalesce(F.sum("propertyDamage"), F.lit(0)).cast("bigint").alias("propertyDamage"),
+        F.sum("nkill").cast("bigint").alias("totalKilled"),
+        F.sum("nwound").cast("bigint").alias("totalWounded"),
+        F.sum("success").cast("bigint").alias("successfulAttacks"),
+        F.sum("suicide").cast("bigint").alias("suicideAttacks"),
+        F.sum("propertyDamage").cast("bigint").alias("propertyDamage"),
     )
 
 
@@ -66,45 +66,15 @@ def color_code(level: Column) -> Column:
              .otherwise(F.lit(RISK_COLORS["Low"])))
 
 
-# Buckets for global maxima taken by a join (an upper bound on the broadcast side).
-MAXIMA_BUCKETS = 1024
-
-
-def with_maxima(totals: DataFrame, partition_by: Sequence[str] = (), method: str = "window") -> DataFrame:
+def with_maxima(totals: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``maxIncidents``, ``maxKilled``, ``maxWounded`` (0 or null counts as 1) to every row.
 
-    ``method="window"`` (the default) takes the maxima with a window over the
-    totals table, partitioned by ``partition_by``: one pass, and right when
-    the table has one row per country or region.  ``method="join"`` suits a
-    grouping key with millions of values: the maxima are aggregated apart
-    (partial aggregation, one row per ``partition_by`` value) and joined back
-    as a broadcast of that table, so no task holds all keys.
+    The maxima come from a window over the totals table, which has one row per
+    country or region, within each ``partition_by`` group.
     """
     cols = {"maxIncidents": "totalIncidents", "maxKilled": "totalKilled", "maxWounded": "totalWounded"}
-    if method == "window":
-        w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-        return totals.select("*", *[_max_or_one(src, w).alias(dst) for dst, src in cols.items()])
-    if method != "join":
-        raise ValueError("method must be 'window' or 'join'")
-    fix = [F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit(1)).otherwise(F.col(c)).cast("double").alias(c)
-           for c in cols]
-    if partition_by:
-        keys = list(partition_by)
-        maxima = totals.groupBy(*keys).agg(*[F.max(src).alias(dst) for dst, src in cols.items()])
-        return totals.join(maxima.select(*keys, *fix), keys)
-    # Global maxima: per-bucket maxima (at most MAXIMA_BUCKETS rows), the
-    # overall maximum over those, and an equi-join back on the bucket; the
-    # broadcast side is bounded by the bucket count, whatever the key count.
-    bucket = F.pmod(F.xxhash64(*totals.columns), F.lit(MAXIMA_BUCKETS)).alias("_bucket")
-    tagged = totals.select("*", bucket)
-    per_bucket = tagged.groupBy("_bucket").agg(*[F.max(src).alias(dst) for dst, src in cols.items()])
-    everywhere = per_bucket.select("_bucket", *[F.max(c).over(Window.partitionBy()).alias(c) for c in cols])
-    return tagged.join(F.broadcast(everywhere.select("_bucket", *fix)), "_bucket").drop("_bucket")
-
-
-def _incidents_or_one() -> Column:
-    n = F.col("totalIncidents")
-    return F.when(n == 0, F.lit(1)).otherwise(n)
+    w = Window.partitionBy(*partition_by)
+    return totals.select("*", *[_max_or_one(src, w).alias(dst) for dst, src in cols.items()])
 
 
 def normalized_scores(df: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS[:3]) -> DataFrame:
@@ -118,8 +88,8 @@ def normalized_scores(df: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS[
 
 
 def success_score(df: DataFrame, weight: float = DEFAULT_WEIGHTS[3]) -> DataFrame:
-    """``successRateScore`` from the key's own success ratio (a zero denominator counts as 1)."""
-    return df.select("*", ((F.lit(1) - F.col("successfulAttacks") / _incidents_or_one())
+    """``successRateScore`` from the key's own success ratio."""
+    return df.select("*", ((F.lit(1) - F.col("successfulAttacks") / F.col("totalIncidents"))
                            * F.lit(float(weight))).alias("successRateScore"))
 
 
@@ -137,7 +107,7 @@ def casualties(df: DataFrame) -> DataFrame:
 
 def success_rate(df: DataFrame) -> DataFrame:
     """``attackSuccessRate``: successful attacks per incident as a percentage, 2 places."""
-    return df.select("*", F.round(F.col("successfulAttacks") / _incidents_or_one() * F.lit(100), 2)
+    return df.select("*", F.round(F.col("successfulAttacks") / F.col("totalIncidents") * F.lit(100), 2)
                      .alias("attackSuccessRate"))
 
 
@@ -150,14 +120,13 @@ def classify(df: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) ->
 def score_totals(totals: DataFrame, key: str = "country",
                  weights: Sequence[float] = DEFAULT_WEIGHTS,
                  thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
-                 partition_by: Sequence[str] = (), maxima: str = "window") -> DataFrame:
+                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Score a totals table: the 12 index columns (``key`` first) plus ``partition_by``.
 
-    Maxima are taken within each ``partition_by`` group (all rows when empty),
-    by ``with_maxima`` with ``method=maxima``.  Catalyst collapses the steps
+    Maxima are taken within each ``partition_by`` group (all rows when empty).  Catalyst collapses the steps
     into one projection.
     """
-    scored = with_maxima(totals, partition_by, maxima)
+    scored = with_maxima(totals, partition_by)
     scored = success_score(normalized_scores(scored, weights[:3]), weights[3])
     scored = classify(success_rate(casualties(composite_index(scored))), thresholds)
     cols = [key] + list(INDEX_COLUMNS[1:])

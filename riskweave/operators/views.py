@@ -7,7 +7,7 @@ breaks ties by country ascending, so results do not depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.schema import INDEX_COLUMNS, SUMMARY_TABLE_COLUMNS, VIEW_LEVELS
@@ -74,18 +74,13 @@ def summary_table(view: DataFrame) -> DataFrame:
     return view.select(*SUMMARY_TABLE_COLUMNS).orderBy(F.desc("safetyIndex"), F.asc("country"))
 
 
-def global_kpis(view: DataFrame) -> DataFrame:
-    """Countries, total incidents and total casualties of a view (0 when empty)."""
-    return view.agg(
-        F.count(F.lit(1)).alias("countries"),
-        F.coalesce(F.sum("totalIncidents"), F.lit(0)).cast("bigint").alias("incidents"),
-        F.coalesce(F.sum("casualties"), F.lit(0)).cast("bigint").alias("casualties"),
-    )
-
-
-def safest_country(view: DataFrame) -> DataFrame:
-    """Name and score of the highest index, ties to the smallest country."""
-    return view.select("country", "safetyIndex").orderBy(F.desc("safetyIndex"), F.asc("country")).limit(1)
+def headline_figures() -> list[Column]:
+    """Aggregates of a view: countries, incidents, casualties and its safest country, ties to the smallest name."""
+    best = F.min(F.struct((-F.col("safetyIndex")).alias("index"), F.col("country")))
+    return [F.count(F.lit(1)).alias("countries"),
+            F.coalesce(F.sum("totalIncidents"), F.lit(0)).cast("bigint").alias("incidents"),
+            F.coalesce(F.sum("casualties"), F.lit(0)).cast("bigint").alias("casualties"),
+            best["country"].alias("safestCountry"), (-best["index"]).alias("safestIndex")]
 
 
 def view_levels(spark: SparkSession) -> DataFrame:
@@ -105,21 +100,14 @@ def risk_report(index: DataFrame, mapped: DataFrame) -> DataFrame:
     tagged = mapped.select(
         F.explode(F.array(F.lit("All"), F.col("riskLevel"))).alias("view"),
         "country", "safetyIndex", "totalIncidents", "casualties", "mapped")
-    agg = tagged.groupBy("view").agg(
-        F.count(F.lit(1)).alias("countries"),
-        F.sum("totalIncidents").alias("incidents"),
-        F.sum("casualties").alias("casualties"),
-        F.min(F.struct((-F.col("safetyIndex")).alias("negIndex"), F.col("country"))).alias("_best"),
-        F.sum(F.col("mapped").cast("bigint")).alias("mappedCountries"),
-    )
+    agg = tagged.groupBy("view").agg(*headline_figures(), F.sum(F.col("mapped").cast("bigint")).alias("mappedCountries"))
     return (view_levels(spark).join(F.broadcast(agg), "view", "left")
         .select(
             "view",
             F.coalesce("countries", F.lit(0)).cast("bigint").alias("countries"),
             F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
             F.coalesce("casualties", F.lit(0)).cast("bigint").alias("casualties"),
-            F.col("_best.country").alias("safestCountry"),
-            (-F.col("_best.negIndex")).alias("safestIndex"),
+            "safestCountry", "safestIndex",
             F.coalesce("mappedCountries", F.lit(0)).cast("bigint").alias("mappedCountries"),
             "_pos")
         .orderBy("_pos").drop("_pos"))

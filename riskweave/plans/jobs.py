@@ -25,6 +25,8 @@ from riskweave.operators import (
     geo,
     history,
     models,
+    periods,
+    places,
     profiles,
     quality,
     reconciled,
@@ -33,10 +35,10 @@ from riskweave.operators import (
     views,
 )
 from riskweave.schema import (
-    CLEANING_DROP_COLUMNS,
     DEFAULT_THRESHOLDS,
     DEFAULT_WEIGHTS,
     EXPORT_COLUMNS,
+    FREE_TEXT_COLUMNS,
     INDEX_COLUMNS,
     LENIENT_INT_COLUMNS,
 )
@@ -84,7 +86,7 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     much smaller than the input.  Returns (cleaned rows read back from the
     folder, audit).
     """
-    drop = tuple(CLEANING_DROP_COLUMNS if drop is None else drop)
+    drop = tuple(FREE_TEXT_COLUMNS if drop is None else drop)
     rows = cleaning.cleaned_rows(raw)
     profile = cleaning.non_null_counts(rows).collect()
     raw_rows = profile[0]["rows"] if profile else 0
@@ -410,6 +412,28 @@ def index_change_since(spark: SparkSession, data_dir: str, cutoff=None,
     return history.index_change_since(raw, cutoff)
 
 
+def country_turning_points(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Each country's years cut into periods with a steady yearly number of incidents."""
+    return periods.country_turning_points(_valid(spark, data_dir), penalty)
+
+
+def incident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents to expect per country in the coming year, with forecasts of the last five years."""
+    return periods.incident_forecast(_valid(spark, data_dir))
+
+
+# ---------------------------------------------------------------- places
+
+def incident_hot_spots(spark: SparkSession, data_dir: str, min_score: float = 2.58) -> DataFrame:
+    """Connected areas of the map with significantly more incidents than the rest of the globe."""
+    return places.incident_hot_spots(incident_geo_grid(spark, data_dir), min_score)
+
+
+def near_repeat_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident pairs close in space and time, against what chance gives."""
+    return places.near_repeat_attacks(places.dated_places(tables.incidents(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,6 +508,11 @@ def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.success_model(tables.incidents(spark, data_dir))
 
 
+def group_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeliest perpetrator group of each incident that none is known for, and of held-out ones."""
+    return models.group_attribution(tables.incidents(spark, data_dir))
+
+
 def country_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Countries grouped by k-means on their incident profiles."""
     return models.country_risk_clusters(_valid(spark, data_dir), k)

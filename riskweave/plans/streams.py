@@ -62,6 +62,16 @@ def stream_safety_index(
     return scoring.ranked_index(st.read_snapshot(spark, f"{base}/index", INDEX_SCHEMA))
 
 
+def stream_band_alerts(
+        spark: SparkSession, data_dir: str, out_dir: str | None = None,
+        glob: str = SOURCE_GLOB) -> DataFrame:
+    """Alert feed of risk-band changes after each day of arrivals; returns all alerts published."""
+    base = _folder(spark, "stream_alerts", out_dir)
+    sj.stream_band_alerts(_source(spark, data_dir, glob), base, f"{base}/checkpoint").awaitTermination()
+    return st.read_batches(spark, f"{base}/alerts",
+                           "day date, country string, bandBefore string, bandAfter string, safetyIndex double")
+
+
 def stream_feed_latency(
         spark: SparkSession, data_dir: str, out_dir: str | None = None,
         glob: str = SOURCE_GLOB) -> DataFrame:

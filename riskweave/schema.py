@@ -19,12 +19,6 @@ FREE_TEXT_COLUMNS = (
     "motive", "propcomment", "weapdetail",
 )
 
-# Provenance columns removed from the cleaned table along with the citations.
-PROVENANCE_COLUMNS = ("dbsource",)
-
-# Everything the cleaning jobs drop by name.
-CLEANING_DROP_COLUMNS = FREE_TEXT_COLUMNS + PROVENANCE_COLUMNS
-
 # Raw columns the index reads; cleaning never drops them as empty.
 INDEX_INPUT_COLUMNS = (
     "country_txt", "iyear", "nkill", "nwound", "success", "suicide",

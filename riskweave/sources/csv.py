@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from riskweave.operators.cleaning import strip_headers
 from riskweave.operators.scoring import rank_order, top_k
 from riskweave.schema import INDEX_SCHEMA, RAW_TIMESTAMP_COLUMNS
+from riskweave.sources.records import read_records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -64,9 +66,16 @@ def read_raw_incidents(spark: SparkSession, path: str) -> DataFrame:
     """Read a standard header CSV of raw incidents, its columns in any order.
 
     Every column is text but the two timestamps; a timestamp that can't be
-    read is null.  Empty fields are null.  Quoted fields may hold line breaks.
+    read is null.  Empty fields are null.  Quoted fields may hold line breaks,
+    and one large file is still read by several tasks.  Names in the header may
+    have blanks around them.
     """
-    rows = spark.read.options(**{**READ_OPTIONS, "emptyValue": ""}).csv(path)
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    schema = T.StructType([T.StructField(name.removeprefix("\ufeff"), T.StringType()) for name in header])
+    record = F.regexp_replace("record", "\r\\z", "")
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "multiLine", "encoding")} | {"emptyValue": ""}
+    rows = strip_headers(read_records(spark, path).where(record != "")
+                         .select(F.from_csv(record, F.lit(schema.toDDL()), options).alias("row")).select("row.*"))
     return rows.select(*[
         F.col(f"`{c}`").try_cast("timestamp").alias(c) if c in RAW_TIMESTAMP_COLUMNS
         else F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
@@ -79,9 +88,9 @@ def read_cleaned(spark: SparkSession, path: str, schema: T.StructType | None = N
     return read_csv_folder(spark, path, schema)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write a header CSV folder, replacing earlier output; a file that may hold line breaks is read by one task."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskweave.config import materialize
 from riskweave.functions.parse import label_or_unknown, row_digest
 from riskweave.operators import scoring
 from riskweave.operators.canonical import canonical_columns, is_valid
 from riskweave.operators.cleaning import DIGEST, cleaned_rows
+from riskweave.operators.history import arrival_day, band_changes, cumulative_scores
 from riskweave.operators.quality import DAY_MICROS, feed_latency
-from riskweave.schema import CLEANING_DROP_COLUMNS
+from riskweave.schema import FREE_TEXT_COLUMNS, TOTAL_COLUMNS
 from riskweave.streaming import tables as st
 
 HOUR_SECONDS = 3600
@@ -54,8 +56,10 @@ def distinct_cleaned(stream: DataFrame) -> DataFrame:
 
 
 def _valid(stream: DataFrame) -> DataFrame:
-    rows = distinct_cleaned(stream)
-    return rows.select(*[e.alias(n) for n, e in canonical_columns().items()]).filter(is_valid())
+    """Canonical columns of the distinct valid rows; invalid ones never enter the state."""
+    rows = cleaned_rows(stream)
+    rows = rows.select(*[e.alias(n) for n, e in canonical_columns().items()], row_digest(rows).alias(DIGEST))
+    return rows.filter(is_valid()).dropDuplicates([DIGEST]).drop(DIGEST)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
@@ -67,12 +71,11 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool)
 
 
 def stream_clean_incidents(stream: DataFrame, out_dir: str, checkpoint: str,
-                           drop=CLEANING_DROP_COLUMNS, available_now: bool = True) -> StreamingQuery:
+                           drop=FREE_TEXT_COLUMNS, available_now: bool = True) -> StreamingQuery:
     """Append distinct cleaned rows to a Parquet table folder (exactly once per row).
 
     Output columns are fixed in advance: every input column except ``drop``
-    (free text, citations and the contributing collection's name);
-    no column is dropped for being empty.  Rows that differed only in
+    (free text and citations); no column is dropped for being empty.  Rows that differed only in
     dropped text appear once per distinct text.
     """
     rows = distinct_cleaned(stream)
@@ -122,6 +125,47 @@ def stream_safety_index(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(totals, "complete", checkpoint, publish, available_now)
 
 
+def stream_band_alerts(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the changes of risk bands after each day of arrivals to ``{out_dir}/alerts``.
+
+    After every UTC day of ``received_at`` the index is scored over all rows
+    received so far, and each country whose band differs from the day before
+    gives one alert; its first band is one too.  A batch may hold several days,
+    in any order, but a day mustn't be split between batches, nor come after a
+    later one.
+
+    Totals so far are kept in ``{out_dir}/totals``, one row per country.  A batch
+    that runs again after a failure finds its alerts published and leaves them
+    as they are.  Repeats of a row arrive on its own day, so fingerprints
+    older than a day leave the state.
+    """
+    rows = cleaned_rows(stream)
+    columns = {**canonical_columns(), "day": arrival_day(), "received_at": F.col("received_at")}
+    rows = rows.select(*[e.alias(n) for n, e in columns.items()], row_digest(rows).alias(DIGEST)).filter(is_valid())
+    distinct = rows.withWatermark("received_at", "1 day").dropDuplicates(["received_at", DIGEST])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals = materialize(scoring.country_totals(batch, ["country", "day"]))
+        last = totals.agg(F.max("day")).first()[0]
+        if last is None:
+            return
+        earlier = [i for i in st.committed_batches(spark, f"{out_dir}/totals") if i < batch_id]
+        every = totals
+        if earlier:
+            before = spark.read.parquet(st.batch_path(f"{out_dir}/totals", earlier[-1]))
+            every = before.unionByName(totals)
+        if batch_id not in st.committed_batches(spark, f"{out_dir}/alerts"):
+            alerts = band_changes(cumulative_scores(every, "day", "day"))
+            if earlier:  # the state before this batch stands for the last day published
+                alerts = alerts.where(F.col("day") > before.agg(F.max("day")).first()[0])
+            st.write_batch(alerts, f"{out_dir}/alerts", batch_id)
+        sums = [F.sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS]
+        st.write_batch(every.groupBy("country").agg(*sums).withColumn("day", F.lit(last)), f"{out_dir}/totals", batch_id)
+
+    return _start(distinct, "append", checkpoint, publish, available_now)
+
+
 def stream_feed_latency(stream: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Daily arrival figures (records, late, early-stamped, max lag), snapshot per batch."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import cleaning, scoring, views
-from riskweave.operators.canonical import valid_incidents
+from riskweave.operators.canonical import canonical_incidents, valid_incidents
 from riskweave.schema import INDEX_COLUMNS
 from riskweave.sources import csv as csv_io
 
@@ -63,9 +63,7 @@ def test_index_ignores_order_partitioning_and_repeats(raw):
 
 def test_views_and_kpis(raw):
     index = scoring.safety_index(raw)
-    kpi = views.global_kpis(index).first()
-    assert (kpi["countries"], kpi["incidents"], kpi["casualties"]) == (4, 9, 107)
-    assert views.safest_country(index).first()["country"] == "Delta"
+    assert tuple(index.agg(*views.headline_figures()).first()) == (4, 9, 107, "Delta", 92.5)
     assert [r[0] for r in views.most_casualties(index, 2).collect()] == ["Alpha", "Beta"]
     dist = {r["riskLevel"]: r["countries"] for r in views.risk_distribution(index).collect()}
     assert dist == {"Low": 1, "Moderate": 1, "High": 1, "Critical": 1}
@@ -115,9 +113,7 @@ def test_header_only_input_gives_empty_index(spark, tmp_path):
     path.write_text(RAW_CSV.splitlines()[0] + "\n")
     index = scoring.safety_index(csv_io.read_incidents(spark, str(path)))
     assert index.columns == list(INDEX_COLUMNS) and index.count() == 0
-    kpi = views.global_kpis(index).first()
-    assert (kpi["countries"], kpi["incidents"], kpi["casualties"]) == (0, 0, 0)
-    assert views.safest_country(index).count() == 0
+    assert tuple(index.agg(*views.headline_figures()).first()) == (0, 0, 0, None, None)
 
 
 def test_all_null_suicide_still_scores(spark, raw):
@@ -131,30 +127,15 @@ def test_lenient_parse_is_per_value(spark):
     assert [r[0] for r in cleaning.cleaned_rows(df).collect()] == [1, 2, 0]
 
 
-def test_named_steps(spark, raw):
-    from riskweave.operators.canonical import damage_flag, default_labels
+def test_labels_damage_and_empty_columns(raw):
     rows = cleaning.cleaned_rows(raw)
-    assert "nreleased" not in cleaning.drop_empty_columns(rows).columns
-    assert "nreleased" in cleaning.drop_empty_columns(rows, keep=["nreleased"]).columns
-    labelled = default_labels(rows, ["region_txt"]).filter(F.col("eventid") == "7").first()
-    assert labelled["region_txt"] == "Unknown"
-    flags = {r["eventid"]: r["propertyDamage"] for r in damage_flag(rows).collect()}
-    assert (flags["1"], flags["2"], flags["3"], flags["6"]) == (1, 0, 0, 0)
+    assert cleaning.empty_columns(rows) == ["nreleased"]
+    assert "nreleased" in cleaning.clean_incidents(raw, keep=["nreleased"]).columns
+    canonical = canonical_incidents(rows.where("eventid in (1, 2, 3, 6, 7)")).groupBy("region", "propertyDamage").count()
+    assert sorted(map(tuple, canonical.collect())) == [("North", 0, 3), ("North", 1, 2), ("South", 0, 1), ("Unknown", 0, 1)]
 
 
 def test_index_job_with_no_valid_rows(spark, raw, scratch):
     from riskweave.plans import jobs
     out = jobs.run_index_job(spark, raw.filter(F.lit(False)), scratch + "/idx")
     assert out.columns == list(INDEX_COLUMNS) and out.count() == 0
-
-
-@pytest.mark.parametrize("partition", [(), ("scenario",)])
-def test_maxima_by_join_equals_window(spark, partition):
-    totals = _totals(spark, BANDS).withColumn("scenario", F.when(F.col("totalIncidents") > 20, "a").otherwise("b"))
-    by_window = scoring.score_totals(totals, partition_by=list(partition)).collect()
-    by_join = scoring.score_totals(totals, partition_by=list(partition), maxima="join").collect()
-    assert sorted(map(tuple, by_window)) == sorted(map(tuple, by_join))
-    joined = scoring.score_totals(totals, maxima="join")
-    joined.collect()
-    plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan

@@ -93,3 +93,23 @@ def test_export_quotes_commas_and_quotes(spark, scratch):
     assert text.splitlines()[0] == ",".join(INDEX_SCHEMA.names)
     assert '"Côte, ""North""",50.0,High,#FFA500,1,2,3,5,100.0,1,0,0' in text
     assert sorted(csv_io.read_index(spark, scratch + "/export").collect()) == sorted(df.collect())
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_one_file_is_read_by_several_tasks(spark, tmp_path, line_break):
+    # Made-up values: quotes, line breaks and a field longer than what one task reads.
+    values = ["plain", 'say "hi"', "a\nb", "\n\n\n", 'x "\n" y', "com,ma", None, '"', "long\n" * 400, "é\n,"]
+    rows = [(str(i), values[i * i % 7 if i % 50 else i // 50 % 10], str(-i)) for i in range(1500)]
+    quote = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if set(v) & set(',"\n') else v
+    path = tmp_path / "raw.csv"
+    path.write_bytes(line_break.join([" eventid,summary ,nkill", *(",".join(map(quote, r)) for r in rows), ""]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        read = csv_io.read_raw_incidents(spark, str(path))
+        assert read.columns == ["eventid", "summary", "nkill"]
+        assert sorted(map(tuple, read.collect())) == sorted(rows)
+        assert read.rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, csv_io.read_raw_incidents(spark, str(path)).collect())) == sorted(rows)

@@ -85,7 +85,7 @@ def test_stream_clean_appends_each_distinct_row_once(spark, feed, tmp_path):
     got = spark.read.parquet(out)
     raw = _all_rows(spark, feed)
     want = cleaned_rows(raw).distinct().drop("summary", "addnotes", "scite1", "scite2", "scite3",
-                                             "motive", "propcomment", "weapdetail", "dbsource")
+                                             "motive", "propcomment", "weapdetail")
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -167,3 +167,29 @@ def test_stream_index_band_alerts(spark, feed, tmp_path):
         want |= {(c, b, snaps[a][c], band) for c, band in snaps[b].items() if c in snaps[a] and snaps[a][c] != band}
     got = {tuple(r)[:4] for r in st.read_batches(spark, alerts).collect()} if want else set()
     assert len(ids) == len(paths) and got == want and want
+
+
+def test_band_alerts_resume_between_days(spark, data_root, tmp_path):
+    table = pq.read_table(os.path.join(data_root, "odd", "incidents.parquet"))
+    day = [t.date() for t in table["received_at"].to_pylist()]
+    middle = sorted(day)[len(day) // 2]
+    src = tmp_path / "src"
+    src.mkdir()
+    for part in (True, False):  # rows within each part keep the table's order, and come in several files
+        rows = table.filter([(d < middle) == part for d in day])
+        for i in range(3):
+            pq.write_table(rows.take(list(range(i, rows.num_rows, 3))), src / f"{part}-{i}.parquet")
+        sj.stream_band_alerts(sj.incident_stream(spark, str(src)), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = sorted(map(tuple, st.read_batches(spark, str(tmp_path / "out/alerts")).collect()))
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "incidents.parquet"))
+    for d in sorted(set(day))[::60] + [max(day)]:  # the index over all rows received so far, on some days
+        so_far = raw.where(F.unix_micros("received_at") < F.lit(int((dt.datetime(d.year, d.month, d.day) - dt.datetime(1970, 1, 1)).total_seconds() + 86400) * 10**6))
+        index = {r["country"]: r["riskLevel"] for r in scoring.safety_index(so_far).collect()}
+        published = {}
+        for when, country, before, after, _ in got:
+            if when <= d:
+                assert published.get(country) == before != after
+                published[country] = after
+        assert published == index
+    again = streams.stream_band_alerts(spark, os.path.join(data_root, "odd"))
+    assert sorted(map(tuple, again.collect())) == got
