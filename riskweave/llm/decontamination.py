@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.words import ngram_hashes, word_hashes
+from riskweave.llm.words import in_slices, ngram_hashes, word_hashes
 from riskweave.sources.tables import read_table
 
 SHIFT = np.uint64(38)
@@ -61,7 +61,7 @@ def _seeds(texts: DataFrame, least: int, marks: np.ndarray | None = None) -> Dat
     kind = texts.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             words, first = word_hashes(batch["text"])
             seeds, begins = ngram_hashes(words, first, least)
             at = np.arange(len(seeds))

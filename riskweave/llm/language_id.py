@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.samples import sample_by_class
 from riskweave.llm.toxicity import held_out
-from riskweave.llm.words import counted, text_bytes
+from riskweave.llm.words import counted, in_slices, text_bytes, unused_name
 from riskweave.sources.tables import read_table
 
 WINDOW = 1 << 17
@@ -118,35 +120,39 @@ def learn(labelled: DataFrame, language: str = "lang", text: str = "text", per_l
     return CodeLengths(languages, counts, order) if languages else CodeLengths([], [], -1)
 
 
-def identify(docs: DataFrame, model: CodeLengths, text: str = "text") -> DataFrame:
-    """Add lang_pred, score and bits_per_byte to every row.
+def language_of(model: CodeLengths, text: str = "text") -> Column:
+    """The language of a text, as a struct of lang, score and bits (per byte).
 
     The score is the probability of the language against the other learned
     ones, all equally likely beforehand.  A text that is null or has no letter
     is ``und`` with score 0, as is every text when no language was learned.
-    Columns of these names in ``docs`` are replaced.
     """
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits"))
+    if not model.languages:
+        return unknown
 
     @F.pandas_udf("lang string, score double, bits double")
-    def best(texts):
-        import pandas as pd
-
-        values = pa.array(texts, pa.string())
-        bits = model.of_texts(values)
+    def best(texts: pd.Series) -> pd.DataFrame:
+        values = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+        bits = np.concatenate([np.zeros((0, len(model.languages))), *[model.of_texts(x["text"]) for x in in_slices([values])]])
         least = bits.min(axis=1)
         score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
-        size = np.diff(text_bytes(values)[1])
-        return pd.DataFrame({"lang": np.array(model.languages, object)[bits.argmin(axis=1)], "score": score,
-                             "bits": least / size})
+        size = pc.fill_null(pc.binary_length(values["text"]), 0).to_numpy() + 1
+        return pd.DataFrame({"lang": np.array(model.languages, object)[bits.argmin(axis=1)], "score": score, "bits": least / size})
 
-    names = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
-    if not model.languages:
-        return docs.withColumns(names)
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_best", best(text))
-    return found.withColumns({
-        name: F.when(letters, F.col(f"_best.{field}")).otherwise(other)
-        for (name, other), field in zip(names.items(), ("lang", "score", "bits"))}).drop("_best")
+    # Marked so that a filter on the result doesn't compute it a second time.
+    return F.when(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)), best.asNondeterministic()(text)).otherwise(unknown)
+
+
+def identify(docs: DataFrame, model: CodeLengths, text: str = "text") -> DataFrame:
+    """Add lang_pred, score and bits_per_byte to every row: see ``language_of``.
+
+    Columns of these names in ``docs`` are replaced.
+    """
+    best = unused_name(docs, "best")
+    fields = {"lang_pred": "lang", "score": "score", "bits_per_byte": "bits"}
+    return (docs.withColumn(best, language_of(model, text))
+            .withColumns({name: F.col(best)[field] for name, field in fields.items()}).drop(best))
 
 
 def document_languages(spark, data_dir: str) -> DataFrame:

@@ -35,12 +35,17 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
         return file.read()
 
 
+SPECIAL = "<|endoftext|>"  # its id follows those of the vocabulary
+
+
 class Encoder:
-    """Encodes texts; strings that name special tokens are ordinary text."""
+    """Encodes texts; the string that names the special token becomes that token."""
 
     def __init__(self, vocabulary: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.special = tiktoken.Encoding("byte_bpe_special", pat_str=PATTERN, mergeable_ranks=ranks,
+                                         special_tokens={SPECIAL: max(ranks.values()) + 1})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
@@ -52,9 +57,16 @@ class Encoder:
         while at < len(texts):
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES)))
-            yield from self._encode_slice(texts.slice(at, to - at))
+            yield from self._with_special(texts.slice(at, to - at))
             at = to
 
+    def _with_special(self, texts: pa.Array) -> list[np.ndarray]:
+        found = np.flatnonzero(pc.fill_null(pc.match_substring(texts, SPECIAL), False))
+        ids = self._encode_slice(texts)
+        for i in found:
+            ids[i] = self.special.encode_to_numpy(texts[i].as_py(), allowed_special="all").astype(np.uint32)
+        return ids
+
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         data, offsets = text_bytes(texts)
         begins_piece = data == 0x20

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.samples import sample_by_class
-from riskweave.llm.words import FACTOR, counted, mix, word_hashes
+from riskweave.llm.words import FACTOR, counted, in_slices, mix, word_hashes
 from riskweave.sources.tables import read_table
 
 BIAS = np.uint64(0)
@@ -70,7 +70,7 @@ def learn_sample(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels, shares = [np.zeros(0, np.uint64)], [], {}
-        for batch in batches:
+        for batch in in_slices(batches):
             keys, owner = features(batch["text"])
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(1, len(batch)))
@@ -107,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col
     kind = docs.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             total = np.full(len(batch), bias)
             if len(keys):
                 found, owner = features(batch["text"])

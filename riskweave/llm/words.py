@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 WINDOW = 1 << 16
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -84,6 +85,14 @@ def in_slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int =
             at = to
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Positions of the first byte of every word."""
     blank = _blank[data]
