@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written and read again before the next one.  All but the last return the columns
-of the documents table.
+of ``docs``, further ones included, whatever their names.  A null or empty text has
+no language and goes in the first stage; the others would keep it.  Of an empty
+table each stage makes an empty one.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.blocks import written
 from riskweave.llm.decontamination import leaked_items
-from riskweave.llm.language_id import UNKNOWN, identify, learn
+from riskweave.llm.language_id import UNKNOWN, language_of, learn
 from riskweave.llm.line_dedup import drop_repeated_runs
 from riskweave.llm.ngram_join import ngram_components
 from riskweave.llm.packing import pack_texts
 from riskweave.llm.tokens import read_vocabulary
+from riskweave.llm.words import unused_name
 from riskweave.sources.tables import read_table
 
 
@@ -25,13 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A missing language is filled in with the one identified.
     """
-    found = identify(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = unused_name(docs, "found")
+    return (docs.withColumn(found, language_of(learn(docs))).where(F.col(found)["lang"] != UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete later copies of passages of 50 words or more, and documents of which nothing is left."""
-    left = drop_repeated_runs(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    removed = unused_name(docs, "removed")
+    left = drop_repeated_runs(docs, removed=removed).where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -51,8 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2,048."""
-    return pack_texts(docs, read_vocabulary())
+    """Place the documents' tokens in sequences of 2,048; each piece has its ids, to train on."""
+    return pack_texts(docs, read_vocabulary(), keep_ids=True)
 
 
 STAGES = [
