@@ -50,7 +50,14 @@ def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _count(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     words, pairs, _, training = _tokens(rows)
-    return counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), (1, 2)))
+    return _own_counts(words, pairs, training)
+
+
+def _own_counts(words: np.ndarray, pairs: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's keys, with how often each occurs in training texts and in those deleted from them."""
+    both = training[0] + (training[1].astype(np.int64) << 32)  # a block has far fewer tokens than either half can hold
+    keys, counts = counted(np.concatenate([words, pairs]), np.tile(both, 2))
+    return keys, np.stack([counts & 0xFFFFFFFF, counts >> 32])
 
 
 def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -74,7 +81,7 @@ def _ratios(denominator: float) -> np.ndarray:
 def _look_up(rows: pa.Table, told: pa.Table) -> pa.Table:
     """What each document's score needs from the corpus totals, whatever the shares are."""
     words, pairs, first, training = _tokens(rows)
-    keys, own = counted(np.concatenate([words, pairs]), np.tile(training.astype(np.int64), (1, 2)))
+    keys, own = _own_counts(words, pairs, training)
     totals, deleted = with_totals(own, told)
     word_at, pair_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
     end_at = np.searchsorted(keys, END & ~np.uint64(1))
