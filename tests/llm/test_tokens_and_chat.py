@@ -73,6 +73,25 @@ def test_token_totals_follow_signed_changes(spark, scratch):
     assert got == {("s", "en", "v1", 1, 5), (None, None, "v1", 1, 0)}
 
 
+def test_token_totals_keep_the_newest_complete_commit(spark, scratch):
+    assert token_counts.totals(spark, scratch).collect() == []
+    assert token_counts.signed_changes(None, None).collect() == []
+    changes = lambda tokens: spark.createDataFrame(
+        [(1, "s", None, "v1", tokens, 1)], "doc_id long, source string, lang string, tokenizer_version string, tokens long, sign int")
+    got = lambda: [tuple(r) for r in token_counts.totals(spark, scratch).collect()]
+    for i in range(5):  # merged after every second commit
+        token_counts.commit(changes(10 ** i), scratch, f"b{i}", merge_every=2)
+    assert got() == [("s", None, "v1", 5, 11111)]
+    token_counts.commit(changes(7), scratch, "b0", merge_every=2)
+    assert got() == [("s", None, "v1", 5, 11117)]
+    before = token_counts.totals(spark, scratch)  # a reader that began before the next commits
+    changes(1000).write.parquet(f"{scratch}/commit=6")
+    os.remove(f"{scratch}/commit=6/_SUCCESS")  # as a run that was stopped leaves it
+    token_counts.commit(changes(3).where("false"), scratch, "b4", merge_every=2)
+    assert got() == [("s", None, "v1", 4, 1117)]
+    assert [tuple(r) for r in before.collect()] == [("s", None, "v1", 5, 11117)]
+
+
 def test_leaks_are_found_reordered_and_clean_texts_left(spark):
     item = [f"b{i}" for i in range(30)]
     texts = {1: "x y " + " ".join(item).upper() + " z", 2: " ".join(item[15:] + ["gap"] + item[:15]), 3: " ".join(item[:9]),
