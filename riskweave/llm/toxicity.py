@@ -1,7 +1,8 @@
 """Score texts for toxicity with a sparse logistic regression over hashed word n-grams.
 
 The features of a text are its distinct words, pairs of neighbouring words and
-pairs with one word skipped.  FTRL-proximal learning gives each its own rate and
+pairs with one word skipped, and the beginnings of its words, which forms of
+one insult share.  FTRL-proximal learning gives each its own rate and
 keeps only weights that the L1 penalty can't cancel, so the model is a short
 table that every task can hold.
 """
@@ -20,6 +21,7 @@ from riskweave.llm.words import FACTOR, counted, in_slices, mix, word_hashes
 from riskweave.sources.tables import read_table
 
 BIAS = np.uint64(0)
+STEM_BYTES = (4, 6)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,14 +33,24 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         same = text[apart:] == text[:-apart]
         keys.append(mix(words[:-apart] * FACTOR + words[apart:] + np.uint64(apart))[same])
         owner.append(text[apart:][same])
+    for longest in STEM_BYTES:
+        keys.append(mix(word_hashes(texts, longest)[0] + np.uint64(longest)))
+        owner.append(text)
     return np.concatenate(keys), np.concatenate(owner)
 
 
-def ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, rounds: int = 2, rate: float = 1.0,
-         smoothing: float = 1.0, l1: float = 6.0, l2: float = 1.0) -> np.ndarray:
-    """Weights of ``size`` binary features, learned row by row; index 0 is in every row and isn't penalised."""
+def ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, rounds: int = 4, rate: float = 1.0,
+         smoothing: float = 1.0, l1: float = 1.0, chance: float = 4.0, l2: float = 1.0) -> np.ndarray:
+    """Weights of ``size`` binary features, learned row by row; index 0 is in every row and isn't penalised.
+
+    The L1 penalty of a feature is ``l1`` and ``chance`` standard deviations of
+    what its rows would add up to if it had nothing to do with the label.  So a
+    rare feature needs few rows to get a weight, and a common one many.
+    """
     z, n = np.zeros(size), np.zeros(size)
-    penalty = np.full(size, l1)
+    share = labels.mean() if len(labels) else 0.0
+    found = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=size)
+    penalty = l1 + chance * np.sqrt(found * share * (1 - share))
     penalty[0] = 0
 
     def weights(i):

@@ -101,8 +101,11 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and ``first``: text i has words first[i] to first[i + 1]."""
+def word_hashes(texts: pa.Array | pa.ChunkedArray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and ``first``: text i has words first[i] to first[i + 1].
+
+    With ``longest``, only that many bytes count of a longer word, so that its forms are alike.
+    """
     data, offsets = text_bytes(texts)
     starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     at = 0
@@ -120,6 +123,8 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         np.cumsum(BYTE_CODES[data[at:at + last]] * up[:last], out=sums[1:])
         word = np.flatnonzero(np.diff(blank.view(np.int8), prepend=np.int8(1)))
         begin, end = word[::2], word[1::2]
+        if longest is not None:
+            end = np.minimum(end, begin + longest)
         starts.append(begin + at)
         hashes.append(mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64)))
         at += last

@@ -76,6 +76,17 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_toxicity(docs.limit(1), empty).first()["score"] == 0.5
 
 
+def test_forms_of_a_toxic_word_are_alike(spark):
+    rnd = random.Random(6)
+    # Made up for the test: every toxic text has another form of the insult "zogvex".
+    texts = [t + (f" zogvex{''.join(rnd.choices('abcdef', k=4))} end" if i % 8 == 0 else "")
+             for i, t in enumerate(sentences(7, "abcdef", 600))]
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], SCHEMA)
+    model = toxicity.learn(docs.where("doc_id < 400").withColumn("toxic", (F.col("doc_id") % 8 == 0).cast("int")))
+    scores = toxicity.score_toxicity(docs.where("doc_id >= 400"), model).collect()
+    assert all((r["score"] >= 0.3) == (r["doc_id"] % 8 == 0) for r in scores)
+
+
 def test_toxic_share_does_not_depend_on_the_sample(spark):
     # Made up for the test: one text in ten is labelled toxic, and its words don't tell which.
     texts = sentences(5, "abcdef", 3000)
