@@ -42,3 +42,9 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, path: str):
+    """Write ``df`` to ``path`` as Parquet and read it from there, by columns, in all later steps."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -470,15 +470,16 @@ def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_file_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse exported CSV lines once, write the parsed records, quarantine the malformed.
 
-    Returns (well-formed records, per-file audit).  Parsed records are written
+    Returns (well-formed records, per-file audit).  The lines are scanned once and
+    written to ``{out_dir}/lines`` with their quotes counted.  Parsed records are written
     to ``{out_dir}/parsed`` so both outputs read them instead of reparsing,
     malformed records go to ``{out_dir}/quarantine``, and the audit to ``{out_dir}/report``.
     """
-    exports.parse_records(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    marked = config.written(exports.marked_lines(lines), f"{out_dir}/lines")
+    parsed = config.written(exports.parse_records(marked), f"{out_dir}/parsed")
     exports.malformed_records(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    exports.file_audit(lines, parsed).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return exports.well_formed_records(parsed), spark.read.parquet(f"{out_dir}/report")
+    report = config.written(exports.file_audit(marked, parsed), f"{out_dir}/report")
+    return exports.well_formed_records(parsed), report
 
 
 def ingest_incident_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -490,8 +491,8 @@ def ingest_incident_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported file: header problems, records read, malformed records and empty lines."""
-    lines = tables.incident_files(spark, data_dir)
-    return exports.file_audit(lines, exports.parse_records(lines))
+    marked = config.written(exports.marked_lines(tables.incident_files(spark, data_dir)), config.run_dir(spark, "file_audit"))
+    return exports.file_audit(marked, exports.parse_records(marked))
 
 
 def safety_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

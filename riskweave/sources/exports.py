@@ -5,9 +5,12 @@ hold a line break, so a line continues the previous record exactly when an
 odd number of quote characters precede it in the file (a doubled quote adds
 two).  That parity is a prefix sum over the file's lines.  To keep a very
 large file from landing in one task, the prefix sum is taken in two levels:
-per-chunk quote counts (chunks of ``CHUNK_LINES`` lines), an exclusive prefix
-over the chunks of each file, and a running sum inside each chunk.  The
-record each line belongs to is found the same way, with running maxima.
+a running sum inside chunks of ``CHUNK_LINES`` lines, and an exclusive prefix
+over the chunks of each file.  The record each line belongs to is found the
+same way, with running maxima.
+
+``marked_lines`` does the work that needs all lines in order.  Jobs write its
+result once, and every later step reads only the columns it needs from there.
 
 Records are then split into fields with one regular expression, mapped to the
 22 incident columns by the file's own header (order varies, names may carry a
@@ -47,39 +50,42 @@ def _header_name(name: Column) -> Column:
     return F.btrim(F.regexp_replace(name, "^﻿", ""), F.lit(CONTROL_WHITESPACE))
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Rebuild CSV records from (file_name, line_no, line) rows.
+def marked_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Lines with their quotes counted, from (file_name, line_no, line) rows.
+
+    ``text`` is the line without its trailing carriage return, ``crlf`` whether
+    it had one, ``quotes`` its quote characters and ``prior`` those before it in its chunk.
+    """
+    prior = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (lines.select(
+        "file_name", "line_no", F.regexp_replace("line", "\r\\z", "").alias("text"), F.col("line").endswith("\r").alias("crlf"),
+        ((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"))
+        .withColumn("quotes", _quote_count(F.col("text")))
+        .withColumn("prior", F.coalesce(F.sum("quotes").over(prior), F.lit(0))))
+
+
+def assemble_records(marked: DataFrame) -> DataFrame:
+    """Rebuild CSV records from marked lines.
 
     Returns one row per record after the header: ``file_name``, ``line_no``
     (where the record starts) and ``record`` (its lines joined by line
     breaks, each line's trailing carriage return removed).  Empty lines
     outside quoted fields are skipped.
     """
-    base = lines.select(
-        "file_name", "line_no",
-        F.regexp_replace("line", "\r\\z", "").alias("text"),
-        ((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"))
-    base = base.withColumn("q", _quote_count(F.col("text")))
-
-    # Level 1 and 2: quotes before each chunk of each file.
-    per_chunk = base.groupBy("file_name", "chunk").agg(F.sum("q").alias("cq"))
+    per_chunk = marked.groupBy("file_name", "chunk").agg(F.sum("quotes").alias("cq"))
     by_chunk = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.withColumn("before", F.coalesce(F.sum("cq").over(by_chunk), F.lit(0)))
-
-    # Level 3: quotes before each line inside its chunk.
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    prior = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    parity = (base.join(per_chunk.select("file_name", "chunk", "before"), ["file_name", "chunk"])
-                  .withColumn("inside", ((F.col("before") + F.coalesce(F.sum("q").over(prior), F.lit(0))) % 2) == 1))
-    # Whether the next line continues a quoted field; unknown at a chunk's end.
-    parity = parity.withColumn("next_inside", F.lead("inside").over(in_chunk))
+    before = F.col("before") + F.col("prior")
+    parity = (marked.join(per_chunk.select("file_name", "chunk", "before"), ["file_name", "chunk"])
+              .select("file_name", "chunk", "line_no", "text", (before % 2 == 1).alias("inside"),
+                      ((before + F.col("quotes")) % 2 == 1).alias("next_inside")))
     body = parity.filter(F.col("line_no") > 1)
     starts = (~F.col("inside")) & (F.col("text") != "")
     body = body.filter(F.col("inside") | starts).withColumn(
         "start", F.when(starts, F.col("line_no")))
 
-    # Most records are one line: a start whose next line is known not to
-    # continue it needs no grouping and no second shuffle.
+    # Most records are one line: a start that the next line doesn't continue
+    # needs no grouping and no second shuffle.
     single = F.coalesce(F.col("start").isNotNull() & ~F.col("next_inside"), F.lit(False))
     singles = body.filter(single).select("file_name", "line_no", F.col("text").alias("record"))
     multi = body.filter(~single)
@@ -87,7 +93,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     # Record start of the remaining lines: latest start at or before it,
     # carried across chunks.  Lines between a start and its continuation are
     # all continuations, so restricting to these lines keeps the owner.
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     multi = multi.withColumn("local", F.max("start").over(upto))
     chunk_max = multi.groupBy("file_name", "chunk").agg(F.max("start").alias("cmax"))
     chunk_max = chunk_max.withColumn("carry", F.max("cmax").over(by_chunk))
@@ -101,10 +107,9 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     return singles.unionByName(grouped)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(marked: DataFrame) -> DataFrame:
     """Per file: cleaned header names and whether any needed fixing."""
-    head = lines.filter(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.regexp_replace("line", "\r\\z", "")).alias("raw_names"))
+    head = marked.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("raw_names"))
     head = head.withColumn("names", F.transform("raw_names", _header_name))
     return head.select(
         "file_name", "names",
@@ -112,10 +117,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
                  lambda z: z["raw_names"] != z["names"]).alias("headerFixed"))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(marked: DataFrame) -> DataFrame:
     """Every record with its fields mapped to the 22 incident columns and a well-formed flag."""
-    records = assemble_records(lines).withColumn("fields", split_fields(F.col("record")))
-    headers = file_headers(lines)
+    records = assemble_records(marked).withColumn("fields", split_fields(F.col("record")))
+    headers = file_headers(marked)
     joined = records.join(headers.select("file_name", "names"), "file_name")
     # Text between a closing quote and the next comma belongs to no field.
     rest = F.regexp_replace(F.concat(F.lit(","), "record"), _FIELD, "")
@@ -140,17 +145,17 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("wellFormed")).select("file_name", "line_no", "record")
 
 
-def file_audit(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def file_audit(marked: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: lines, records read, malformed records, empty lines and header problems."""
-    per_file = lines.groupBy("file_name").agg(
+    per_file = marked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when((F.col("line_no") > 1) & F.col("line").isin("", "\r"), 1)).alias("emptyLines"),
-        F.bool_and(F.col("line").endswith("\r")).alias("crlf"))
+        F.count(F.when((F.col("line_no") > 1) & (F.col("text") == ""), 1)).alias("emptyLines"),
+        F.bool_and("crlf").alias("crlf"))
     per_rec = parsed.groupBy("file_name").agg(
         F.count(F.when(F.col("wellFormed"), 1)).alias("records"),
         F.count(F.when(~F.col("wellFormed"), 1)).alias("malformed"))
     wanted = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
-    heads = file_headers(lines).select(
+    heads = file_headers(marked).select(
         "file_name", "headerFixed",
         (F.lit(len(EXPORT_COLUMNS)) - F.size(F.array_intersect(wanted, "names"))).cast("int").alias("missingColumns"))
     return (per_file.join(per_rec, "file_name", "left").join(heads, "file_name", "left")

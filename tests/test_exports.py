@@ -39,14 +39,9 @@ def brute_force(rows):
 
 def run(spark, rows, chunk):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    original = exports.assemble_records
-    exports.assemble_records = lambda df, c=chunk: original(df, c)
-    try:
-        parsed = exports.parse_records(lines)
-        good = {tuple(r) for r in exports.well_formed_records(parsed).collect()}
-        bad = {tuple(r)[:2] for r in exports.malformed_records(parsed).collect()}
-    finally:
-        exports.assemble_records = original
+    parsed = exports.parse_records(exports.marked_lines(lines, chunk))
+    good = {tuple(r) for r in exports.well_formed_records(parsed).collect()}
+    bad = {tuple(r)[:2] for r in exports.malformed_records(parsed).collect()}
     return good, bad
 
 
@@ -84,7 +79,8 @@ def test_table_matches_python_csv(spark, data_root, scale, chunk):
 
 def test_file_audit(spark):
     lines = spark.createDataFrame(CRAFTED, "file_name string, line_no bigint, line string")
-    audit = {r["file_name"]: r for r in exports.file_audit(lines, exports.parse_records(lines)).collect()}
+    marked = exports.marked_lines(lines)
+    audit = {r["file_name"]: r for r in exports.file_audit(marked, exports.parse_records(marked)).collect()}
     a, b = audit["a.csv"], audit["b.csv"]
     assert (a["lines"], a["records"], a["malformed"], a["emptyLines"]) == (9, 3, 2, 1)
     assert a["headerFixed"] and a["crlf"] and a["missingColumns"] == 19

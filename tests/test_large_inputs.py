@@ -34,7 +34,7 @@ def test_long_quoted_fields_and_text_after_a_quote(spark):
     # Made up for the test: the third record is broken on purpose.
     lines = ["eventid,summary,nkill", f'1,"{long}",2', '2,"abc"def,3', '3,"a ""b""",4']
     table = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
-    parsed = exports.parse_records(table)
+    parsed = exports.parse_records(exports.marked_lines(table))
     good = exports.well_formed_records(parsed).orderBy("line_no").collect()
     assert [(r["eventid"], r["summary"], r["nkill"]) for r in good] == [("1", long, "2"), ("3", 'a "b"', "4")]
     assert [r["record"] for r in exports.malformed_records(parsed).collect()] == [lines[2]]

@@ -63,3 +63,12 @@ def test_history_reads_checkpointed_totals(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for job in (jobs.index_history, jobs.period_comparison, jobs.band_transitions):
         assert "ReadSchema" not in _plan(job(spark, d))
+
+
+def test_exported_lines_are_scanned_once(spark, data_root):
+    from riskweave.plans import jobs
+    from riskweave.sources import exports
+    d = os.path.join(data_root, "sf0.001")
+    assert _plan(exports.marked_lines(tables.incident_files(spark, d))).count("ReadSchema") == 1
+    audit = jobs.file_audit(spark, d)
+    assert audit.inputFiles() and not any("incident_files" in path for path in audit.inputFiles())
