@@ -28,6 +28,8 @@ from riskweave.schema import FREE_TEXT_COLUMNS, TOTAL_COLUMNS
 from riskweave.streaming import tables as st
 
 HOUR_SECONDS = 3600
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 
 def incident_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -63,6 +65,24 @@ def _valid(stream: DataFrame) -> DataFrame:
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
+    """Start a query whose state is kept on local disks by RocksDB, unless the session names a store of its own.
+
+    The state has a fingerprint of every row ever received, which Spark's
+    default store would hold on the heap.  A query takes its settings when it
+    starts, so the session's own are put back; a restart keeps the store of its checkpoint.
+    """
+    conf = df.sparkSession.conf
+    store = conf.get(STATE_STORE)
+    if not store.endswith(".HDFSBackedStateStoreProvider"):
+        return _begin(df, mode, checkpoint, sink, available_now)
+    conf.set(STATE_STORE, f"{STATE_PACKAGE}.RocksDBStateStoreProvider")
+    try:
+        return _begin(df, mode, checkpoint, sink, available_now)
+    finally:
+        conf.set(STATE_STORE, store)
+
+
+def _begin(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if callable(sink):

@@ -54,7 +54,10 @@ def test_stream_index_equals_batch_after_restart(spark, feed, tmp_path):
     sj.stream_safety_index(sj.incident_stream(spark, src, max_files_per_trigger=1), out, ck).awaitTermination()
     assert len(st.committed_batches(spark, out)) == 3
     src = _staged(tmp_path, paths, len(paths))
-    sj.stream_safety_index(sj.incident_stream(spark, src, max_files_per_trigger=1), out, ck).awaitTermination()
+    query = sj.stream_safety_index(sj.incident_stream(spark, src, max_files_per_trigger=1), out, ck)
+    query.awaitTermination()
+    assert all("rocksdbPutCount" in s["customMetrics"] for s in query.lastProgress["stateOperators"])
+    assert "RocksDB" not in spark.conf.get(sj.STATE_STORE)  # the session keeps its own setting
     got = [tuple(r) for r in scoring.ranked_index(st.read_snapshot(spark, out)).collect()]
     want = [tuple(r) for r in scoring.safety_index(_all_rows(spark, feed)).collect()]
     assert got == want
