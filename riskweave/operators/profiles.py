@@ -7,11 +7,16 @@ apply windows, so every window runs over a small aggregated table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.parse import label_or_unknown, strip_ws
 from riskweave.operators.canonical import casualty_count, distinct_valid_rows
+from riskweave.schema import UNKNOWN
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -43,6 +48,30 @@ def weapon_target_matrix(valid: DataFrame) -> DataFrame:
         (F.sum("success") / F.count(F.lit(1)) * F.lit(100.0)).alias("successRate"))
 
 
+def attack_patterns(valid: DataFrame, columns: Sequence[str] = ("attackType", "targetType", "weaponType", "region"),
+                    min_share: float = 1.0) -> DataFrame:
+    """Labels of two or more ``columns`` that occur together in at least ``min_share`` percent of the incidents.
+
+    Columns outside a pattern are null.  ``lift`` tells how many times oftener
+    its labels meet than if they were independent.  Patterns with an unknown
+    label are left out.  Incidents are first counted by all columns together, so
+    the subsets are formed from few rows, however many incidents there are.
+    """
+    counts = valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), F.sum(casualty_count()).alias("hurt"))
+    counts = counts.select("*", F.sum("n").over(Window.partitionBy()).alias("total"),
+                           *[F.sum("n").over(Window.partitionBy(c)).alias(f"n_{c}") for c in columns])
+    # All rows of a pattern agree on how often each of its labels occurs.
+    patterns = counts.cube(*columns).agg(
+        F.sum("n").alias("incidents"), F.sum("hurt").alias("casualties"), F.max("total").alias("total"),
+        *[F.max(f"n_{c}").alias(f"n_{c}") for c in columns])
+    held = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in columns])
+    known = reduce(lambda a, b: a & b, [F.coalesce(F.col(c) != UNKNOWN, F.lit(True)) for c in columns])
+    chance = reduce(mul, [F.when(F.col(c).isNull(), 1.0).otherwise(F.col(f"n_{c}") / F.col("total")) for c in columns])
+    share = F.col("incidents") / F.col("total")
+    return (patterns.where((held > 1) & known & (F.col("incidents") * 100 >= F.col("total") * min_share))
+            .select(*columns, "incidents", "casualties", (share * 100).alias("share"), (share / chance).alias("lift")))
+
+
 def group_activity(raw: DataFrame) -> DataFrame:
     """Per perpetrator group: incidents, countries reached, casualties, first and last year.
 

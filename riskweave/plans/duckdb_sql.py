@@ -138,6 +138,21 @@ REGION_SAFETY_INDEX = _index_from_totals(
     COUNTRY_TOTALS.replace("SELECT country,", "SELECT region,").replace("GROUP BY country", "GROUP BY region"),
     key="region")
 
+# Success rates drawn to the overall rate by how far countries differ beyond chance.
+STEADIED_TOTALS = f"""
+WITH c AS (SELECT country, count(*)::BIGINT AS n, sum(least(success, 1))::DOUBLE / count(*) AS own
+           FROM ({VALID_INCIDENTS}) GROUP BY country),
+o AS (SELECT sum(n * own) / sum(n) AS rate, sum(n)::DOUBLE AS every, count(*) AS k, sum(n::DOUBLE * n) AS squares FROM c),
+v AS (SELECT rate, (sum(n * (own - rate) ^ 2) / nullif(rate * (1 - rate), 0) - (k - 1))
+                   / nullif(every - squares / every - (k - 1), 0) AS alike
+      FROM c, o GROUP BY rate, every, k, squares),
+a AS (SELECT rate, greatest(0, least(1, coalesce(alike, 0))) AS alike FROM v)
+SELECT t.* REPLACE (n * (rate + (own - rate) * n * alike / (n * alike + 1 - alike)) AS successfulAttacks)
+FROM ({COUNTRY_TOTALS}) t JOIN c USING (country), a
+"""
+
+STEADIED_SAFETY_INDEX = _index_from_totals(STEADIED_TOTALS)
+
 COERCE_INTS = "SELECT eventid, " + ", ".join(
     f"{_lenient(c)} AS {c}" for c in LENIENT_INT_COLUMNS) + " FROM incidents"
 
@@ -243,6 +258,21 @@ SELECT weaponType, targetType, count(*)::BIGINT AS incidents,
 FROM {_VALID} GROUP BY weaponType, targetType
 """
 
+_PATTERN_COLUMNS = ("attackType", "targetType", "weaponType", "region")
+
+# Labels that occur together in at least one percent of the incidents, against independence.
+ATTACK_PATTERNS = f"""
+WITH v AS {_VALID},
+o AS (SELECT count(*)::DOUBLE AS every FROM v),
+p AS (SELECT {", ".join(_PATTERN_COLUMNS)}, count(*)::BIGINT AS incidents, sum(nkill + nwound)::BIGINT AS casualties
+      FROM v GROUP BY CUBE ({", ".join(_PATTERN_COLUMNS)}))
+SELECT {", ".join(f"p.{c}" for c in _PATTERN_COLUMNS)}, incidents, casualties, incidents / every * 100 AS share,
+       incidents / every / ({" * ".join(f"coalesce({c}_n.n / every, 1)" for c in _PATTERN_COLUMNS)}) AS lift
+FROM o, p {" ".join(f"LEFT JOIN (SELECT {c}, count(*) AS n FROM v GROUP BY {c}) {c}_n ON {c}_n.{c} = p.{c}" for c in _PATTERN_COLUMNS)}
+WHERE incidents >= every / 100 AND {" + ".join(f"(p.{c} IS NOT NULL)::INT" for c in _PATTERN_COLUMNS)} > 1
+      AND {" AND ".join(f"p.{c} IS DISTINCT FROM 'Unknown'" for c in _PATTERN_COLUMNS)}
+"""
+
 TOP_COUNTRIES_BY_YEAR = f"""
 SELECT year, rank, country, casualties, incidents FROM (
   SELECT year, country, sum(nkill + nwound)::BIGINT AS casualties, count(*)::BIGINT AS incidents,

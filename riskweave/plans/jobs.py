@@ -181,6 +181,11 @@ def reconciled_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciled.reconciled_safety_index(tables.incidents(spark, data_dir), tables.country_codes(spark, data_dir))
 
 
+def steadied_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked index with success rates that few incidents can't make extreme."""
+    return confidence.steadied_safety_index(_valid(spark, data_dir))
+
+
 def index_confidence(spark: SparkSession, data_dir: str, seed: int = 0, replicates: int = 400) -> DataFrame:
     """Standard error of each country's index, and how often resampling keeps its risk band."""
     return confidence.index_confidence(_valid(spark, data_dir), seed, replicates)
@@ -355,6 +360,11 @@ def weapon_target_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.weapon_target_matrix(_valid(spark, data_dir))
 
 
+def attack_patterns(spark: SparkSession, data_dir: str, min_share: float = 1.0) -> DataFrame:
+    """Attack, target, weapon and region labels that recur together, against what chance gives."""
+    return profiles.attack_patterns(_valid(spark, data_dir), min_share=min_share)
+
+
 def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per perpetrator group: incidents, countries reached, casualties and active years."""
     return profiles.group_activity(tables.incidents(spark, data_dir))

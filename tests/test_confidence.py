@@ -1,7 +1,9 @@
 """Resampled errors of the index against drawing the rows themselves."""
 
 import numpy as np
+import pytest
 
+from riskweave.operators.confidence import with_steadied_successes
 from riskweave.plans import jobs
 
 
@@ -42,3 +44,30 @@ def test_errors_match_drawing_rows(spark, small_dir):
 def test_same_seed_same_result(spark, small_dir):
     first, again = (sorted(jobs.index_confidence(spark, small_dir, seed=3, replicates=20).collect()) for _ in range(2))
     assert first == again
+
+
+def steadied_rates(spark, counts):
+    """Rates by country of made-up (incidents, successes)."""
+    rows = [(str(i), int(n), int(s)) for i, (n, s) in enumerate(counts)]
+    found = with_steadied_successes(spark.createDataFrame(rows, "country string, totalIncidents long, successfulAttacks long"))
+    return {int(r["country"]): r["successfulAttacks"] / r["totalIncidents"] for r in found.collect()}
+
+
+def test_steadied_rates_are_nearer_the_true_ones(spark):
+    rng = np.random.default_rng(4)
+    true, n = rng.beta(8, 2, 300), rng.choice([1, 2, 5, 20, 1000], 300)
+    won = rng.binomial(n, true)
+    got = steadied_rates(spark, zip(n, won))
+    steadied, few = np.array([got[i] for i in range(300)]), n <= 5
+    assert ((steadied - true)[few] ** 2).mean() < 0.4 * ((won / n - true)[few] ** 2).mean()
+    assert np.abs(steadied - won / n)[n == 1000].max() < 0.01
+    # A beta distribution with these parameters counts like 8 + 2 incidents seen before.
+    best = (won + 8) / (n + 10)
+    assert np.abs(steadied - best).max() < 0.1
+
+
+@pytest.mark.parametrize("counts, rates", [
+    ([], {}), ([(3, 1)], {0: 1 / 3}), ([(1, 1), (1, 0)], {0: 0.5, 1: 0.5}), ([(5, 5), (2, 2)], {0: 1, 1: 1}),
+    ([(4, 0), (9, 0)], {0: 0, 1: 0}), ([(10, 5), (100, 50)], {0: 0.5, 1: 0.5}), ([(50, 50), (50, 0)], {0: 1, 1: 0})])
+def test_steadied_rates_of_odd_totals(spark, counts, rates):
+    assert steadied_rates(spark, counts) == pytest.approx(rates)

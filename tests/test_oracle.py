@@ -32,6 +32,8 @@ PAIRS = {
     "yearly_country_totals": (jobs.yearly_country_totals, sql.YEARLY_COUNTRY_TOTALS),
     "attack_type_profile": (jobs.attack_type_profile, sql.ATTACK_TYPE_PROFILE),
     "weapon_target_matrix": (jobs.weapon_target_matrix, sql.WEAPON_TARGET_MATRIX),
+    "attack_patterns": (jobs.attack_patterns, sql.ATTACK_PATTERNS),
+    "steadied_safety_index": (jobs.steadied_safety_index, sql.STEADIED_SAFETY_INDEX),
     "top_countries_by_year": (jobs.top_countries_by_year, sql.TOP_COUNTRIES_BY_YEAR),
     "feed_latency_report": (jobs.feed_latency_report, sql.FEED_LATENCY_REPORT),
     "group_activity": (jobs.group_activity, sql.GROUP_ACTIVITY),
@@ -49,7 +51,7 @@ PAIRS = {
     "reconciled_safety_index": (jobs.reconciled_safety_index, sql.RECONCILED_SAFETY_INDEX),
     "region_year_matrix": (jobs.region_year_matrix, sql.REGION_YEAR_MATRIX),
 }
-ORDERED = {"safety_index", "risk_levels", "risk_distribution", "safest_countries", "most_casualties",
+ORDERED = {"safety_index", "steadied_safety_index", "risk_levels", "risk_distribution", "safest_countries", "most_casualties",
            "country_list", "summary_table", "unmapped_countries", "risk_report", "reconciled_safety_index"}
 
 
