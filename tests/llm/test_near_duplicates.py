@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from riskweave.llm import embedding_dedup
 from riskweave.llm.components import connected_components
 from riskweave.llm.embedding_dedup import embedding_components
 from riskweave.llm.line_dedup import drop_repeated_runs
@@ -98,6 +99,22 @@ def test_embedding_groups_match_brute_force(spark):
     assert embedding_components(spark.createDataFrame([], schema)).collect() == []
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_full_buckets_of_embeddings_are_split(spark, monkeypatch, kind):
+    rnd = np.random.default_rng(6)
+    vectors = rnd.standard_normal(16) + rnd.standard_normal((150, 16)) * 0.14
+    if kind == "float":
+        vectors = vectors.astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = [(a, b) for a in range(150) for b in range(a) if unit[a] @ unit[b] >= 0.98]
+    assert 1000 < len(links) < 150 * 149 / 2
+    rows = [(i, list(map(float, v)), 1) for i, v in enumerate(vectors)]
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 20)
+    got = embedding_components(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int"), missed=1e-9).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == {i: sum(i in x for x in links) for i in range(150)}
+    assert {r["vec_id"]: r["component_id"] for r in got} == smallest_reachable(range(150), links)
+
+
 @pytest.mark.parametrize("links", [[], [(1, 1)], [(i, i + 1) for i in range(40)], [(9, i) for i in range(30)] + [(50, 51)] * 3])
 def test_connected_components(spark, links):
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
