@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.blocks import in_blocks, shared_totals, with_totals
 from riskweave.llm.suffix_order import big_endian_words, common_prefixes, suffix_array
-from riskweave.llm.words import BYTE_CODES, counted, mix, power_tables, text_bytes
+from riskweave.llm.words import FACTOR, counted, mix, power_tables, text_bytes
 from riskweave.sources.tables import read_table
 
 CHUNK = 1 << 18  # string starts handled at a time
 PLACE_BITS = 20
 CROWD = 20_000  # segments of one anchor that a single task compares
+EXACT_CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * FACTOR) | np.uint64(1)  # "A" and "a" differ
 SENT = "part int, block int, key long, text binary, places binary"
 FOUND = "block int, spans binary"
 
@@ -45,7 +46,7 @@ def _hashes(data: np.ndarray, length: int, gram: int) -> Iterator[tuple]:
         part = data[begin:begin + CHUNK + length - 1]
         up, down = power_tables(CHUNK + length)
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[part] * up[:len(part)], out=sums[1:])
+        np.cumsum(EXACT_CODES[part] * up[:len(part)], out=sums[1:])
         yield begin, sums, down
 
 
@@ -122,7 +123,7 @@ def _compare(length: int, gram: int, parts: int, crowd: int):
             for i in crowded:
                 text = data[low[i]:high[i] + length]
                 up, down = power_tables(CHUNK + length)
-                sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[text] * up[:len(text)], dtype=np.uint64))
+                sums = np.append(np.uint64(0), np.cumsum(EXACT_CODES[text] * up[:len(text)], dtype=np.uint64))
                 start = np.arange(high[i] - low[i] + 1)
                 found.append((_string_hashes(sums, down, start, start + length), start + low[i]))
             strings, places = (np.concatenate(x) for x in zip(*found))

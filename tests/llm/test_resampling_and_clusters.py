@@ -137,3 +137,11 @@ def test_copied_strings_match_brute_force(spark, crowd):
         spans = [m.span() for m in re.finditer("1+", "".join("01"[int(g)] for g in gone))]
         assert [tuple(s) for s in got[i]["removed"]] == spans
     assert drop_copied_strings(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_strings_that_differ_in_case_are_no_copies(spark, crowd):
+    text = "The Same Words, Written Differently"
+    texts = [text, text.lower(), "Before. " + text.upper(), "Before. " + text.upper() + "!", text.swapcase() + "?"]
+    got = {r["doc_id"]: r["kept"].decode() for r in drop_copied_strings(frame(spark, texts), length=20, gram=8, crowd=crowd).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "", 3: "!", 4: texts[4]}
