@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import product
-from math import sqrt
+from math import pi, sin, sqrt
 
 import numpy as np
 import pandas as pd
@@ -89,18 +89,18 @@ def dated_places(raw: DataFrame) -> DataFrame:
     return found.select("day", "latitude", "longitude")
 
 
-def _with_cubes(points: DataFrame, km: float) -> DataFrame:
-    """Add each point's place on a sphere, and the cube with edges of ``km`` that holds it."""
+def _on_sphere(points: DataFrame) -> DataFrame:
+    """Replace latitude and longitude by the place on a sphere, in kilometres from its centre."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return (points.withColumns({"x": F.cos(lat) * F.cos(lon) * EARTH_KM, "y": F.cos(lat) * F.sin(lon) * EARTH_KM,
-                                "z": F.sin(lat) * EARTH_KM})
-            .withColumns({f"c{a}": F.floor(F.col(a) / km) for a in "xyz"}))
+                                "z": F.sin(lat) * EARTH_KM}).drop("latitude", "longitude"))
 
 
-def _kilometres() -> Column:
-    """Great-circle distance of two points from the straight line between them."""
-    straight = F.sqrt(sum((F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in "xyz"))
-    return F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0))) * (2 * EARTH_KM)
+def _distance_band(edges: tuple[int, ...]) -> Column:
+    """The smallest edge that isn't below the great-circle distance of points a and b, or null."""
+    square = sum((F.col(f"a.{c}") - F.col(f"b.{c}")) * (F.col(f"a.{c}") - F.col(f"b.{c}")) for c in "xyz")
+    straight = [2 * EARTH_KM * sin(min(e / (2 * EARTH_KM), pi / 2)) for e in edges]  # the line through the ground
+    return F.coalesce(*[F.when(square <= s * s, F.lit(e)) for e, s in zip(edges, straight)])
 
 
 def _band(value: Column, edges: tuple[int, ...]) -> Column:
@@ -119,37 +119,47 @@ def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BAN
     time, so no date is ever dealt out.
 
     Incidents at one place on one day are counted as one point.  Points meet in
-    cubes as wide as the largest distance and in those next to them.
+    cubes over twice as wide as the largest distance, so that what is near a
+    point lies in eight of them, and in spans of days.  Both sides of these joins
+    grow with the incidents, so neither is ever sent to all tasks.
     """
-    points = materialize(_with_cubes(incidents.groupBy("day", "latitude", "longitude").agg(F.count("*").alias("n")), km_bands[-1]))
+    points = materialize(_on_sphere(incidents).groupBy("day", "x", "y", "z").agg(F.count("*").alias("n")))
     spark = incidents.sparkSession
-    places = points.groupBy("latitude", "longitude", "x", "y", "z", "cx", "cy", "cz").agg(F.sum("n").alias("n"))
-
-    def met(a: DataFrame, days: int | None = None) -> DataFrame:
-        """Ordered pairs of near points, each with itself too."""
-        steps = F.array(*[F.struct(*[F.lit(s).alias(f"d{c}") for s, c in zip(x, "xyz")]) for x in product((-1, 0, 1), repeat=3)])
-        moved = a.withColumn("step", F.explode(steps)).withColumns({f"c{c}": F.col(f"c{c}") + F.col(f"step.d{c}") for c in "xyz"})
-        keys = ["cx", "cy", "cz"]
-        if days is not None:  # points more than so many days apart never meet
-            a, keys = a.withColumn("span", F.floor(F.col("day") / (days + 1))), [*keys, "span"]
-            moved = moved.withColumn("span", F.explode(F.array(*[F.floor(F.col("day") / (days + 1)) + i for i in (-1, 0, 1)])))
-        joined = a.alias("a").join(moved.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys])
-        return joined.withColumn("km", _band(_kilometres(), km_bands)).where("km is not null")
-
-    same_place = (F.col("a.latitude") == F.col("b.latitude")) & (F.col("a.longitude") == F.col("b.longitude"))
-    partners = (met(places).groupBy("km", "a.latitude", "a.longitude")
-                .agg(F.first("a.n").alias("n"), (F.sum("b.n") - F.max(same_place.cast("long"))).alias("near")))
-    apart = F.abs(F.col("a.day") - F.col("b.day"))
-    same_point = same_place & (F.col("a.day") == F.col("b.day"))
-    observed = (met(points, day_bands[-1]).withColumn("days", _band(apart, day_bands)).where("days is not null")
-                .groupBy("km", "days").agg(F.sum(F.col("a.n") * (F.col("b.n") - same_point.cast("long"))).alias("pairs")))
-
+    places = points.groupBy("x", "y", "z").agg(F.sum("n").alias("n"))
     dates = points.groupBy("day").agg(F.sum("n").alias("n"))
-    near_days = F.sequence(F.col("day") - day_bands[-1], F.col("day") + day_bands[-1])
-    shifted = dates.select(F.explode(near_days).alias("day"), F.col("day").alias("other"), F.col("n").alias("m"))
-    in_time = (dates.join(shifted, "day").withColumn("days", _band(F.abs(F.col("day") - F.col("other")), day_bands))
-               .groupBy("days", "day").agg(F.first("n").alias("n"),
-                                           (F.sum("m") - F.max((F.col("day") == F.col("other")).cast("long"))).alias("near")))
+    edge, span = 2 * km_bands[-1] + 1, day_bands[-1] + 1
+
+    def met(points: DataFrame, *, space: bool, time: bool) -> DataFrame:
+        """Pairs of points a and b, each with itself too, that may be near; in time, b is never before a."""
+        a = b = points
+        if space:
+            a = a.withColumns({f"c{c}": F.floor(F.col(c) / edge) for c in "xyz"})
+            for c in "xyz":
+                first = F.floor(F.col(c) / edge - 0.5)
+                b = b.withColumn(f"c{c}", F.explode(F.array(first, first + 1)))
+        if time:
+            here = F.floor(F.col("day") / span)
+            a, b = a.withColumn("span", here), b.withColumn("span", F.explode(F.array(here - 1, here)))
+        keys = [*("cx", "cy", "cz") * space, *("span",) * time]
+        return a.alias("a").join(b.alias("b").hint("merge"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys])
+
+    same_place = (F.col("a.x") == F.col("b.x")) & (F.col("a.y") == F.col("b.y")) & (F.col("a.z") == F.col("b.z"))
+    later = F.col("b.day") - F.col("a.day")
+    in_space, in_days = _distance_band(km_bands), F.when(later >= 0, _band(later, day_bands))
+    partners = (met(places, space=True, time=False).withColumn("km", in_space).where("km is not null")
+                .groupBy("km", "a.x", "a.y", "a.z")
+                .agg(F.first("a.n").alias("n"), (F.sum("b.n") - F.max(same_place.cast("long"))).alias("near")))
+    # Points of one day meet in both orders, others in one.
+    pairs = F.when(later > 0, F.col("a.n") * F.col("b.n") * 2).otherwise(F.col("a.n") * (F.col("b.n") - same_place.cast("long")))
+    observed = (met(points, space=True, time=True).withColumns({"km": in_space, "days": in_days})
+                .where("km is not null and days is not null").groupBy("km", "days").agg(F.sum(pairs).alias("pairs")))
+
+    near_dates = met(dates, space=False, time=True).withColumn("days", in_days).where("days is not null")
+    both_ways = near_dates.select("days", F.explode(F.array(
+        F.struct(F.col("a.day").alias("day"), F.col("a.n").alias("n"), (F.col("b.n") - (later == 0).cast("long")).alias("m")),
+        F.when(later > 0, F.struct(F.col("b.day").alias("day"), F.col("b.n").alias("n"), F.col("a.n").alias("m"))))).alias("of"))
+    in_time = (both_ways.where("of is not null").groupBy("days", "of.day")
+               .agg(F.first("of.n").alias("n"), F.sum("of.m").alias("near")))
 
     def degrees(found: DataFrame, band: str) -> dict[int, tuple[int, int]]:
         """Ordered pairs, and ordered pairs of pairs that share their first incident, by band."""

@@ -123,6 +123,17 @@ def test_near_repeats_match_every_permutation(spark, where):
         assert r["score"] is None if spread < 1e-9 else r["score"] == pytest.approx((counts[0] - mean) / spread, abs=1e-6)
 
 
+def test_near_repeats_send_no_table_to_all_tasks(spark):
+    rows = [(i % 40, i % 7 * 0.1, i % 11 * 0.1) for i in range(200)]
+    incidents = spark.createDataFrame(rows, "day int, latitude double, longitude double")
+    want = places.near_repeat_attacks(incidents).collect()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a broadcast now fails
+    try:
+        assert places.near_repeat_attacks(incidents).collect() == want
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_groups_are_attributed(spark, small_dir):
     raw = spark.read.parquet(small_dir + "/incidents.parquet").limit(1)
     rnd = random.Random(5)
