@@ -9,6 +9,9 @@ expectation-maximisation learns from the compared pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +34,21 @@ def _known(c: str) -> Column:
 
 
 def _keyed(records: DataFrame, id_column: str) -> DataFrame:
-    """Each record's id, day number, place keys and hashed values."""
+    """Each record's id, day number, place keys and hashed values.
+
+    Texts are cleaned in a step of their own, since each is used several times.
+    """
     year, month, day = (digits_int(F.col(c).cast("string"), strip=True) for c in ("iyear", "imonth", "iday"))
-    tenth = [F.round(coordinate(c, bound), 1) for c, bound in (("latitude", 90.0), ("longitude", 180.0))]
-    named = F.when(_known("city").isNotNull() & _known("provstate").isNotNull(), F.xxhash64(_known("provstate"), _known("city")))
-    located = F.when(tenth[0].isNotNull() & tenth[1].isNotNull(), F.xxhash64(F.lit(1), *[x + 0.0 for x in tenth]))
-    return records.select(
+    known = records.select(
         F.col(id_column).alias("id"), (year.cast("long") * 372 + month * 31 + day).alias("day"),
-        named.alias("named"), located.alias("located"),
-        *[F.when(_known(c).isNotNull(), F.xxhash64(_known(c))).alias(c) for c in COMPARED])
+        *[(F.round(coordinate(c, bound), 1) + 0.0).alias(c) for c, bound in (("latitude", 90.0), ("longitude", 180.0))],
+        *[_known(c).alias(c) for c in COMPARED])
+
+    def hashed(columns: tuple[str, ...], *first: Column) -> Column:
+        return F.when(reduce(and_, [F.col(c).isNotNull() for c in columns]), F.xxhash64(*first, *columns))
+
+    return known.select("id", "day", hashed(("provstate", "city")).alias("named"),
+                        hashed(("latitude", "longitude"), F.lit(1)).alias("located"), *[hashed((c,)).alias(c) for c in COMPARED])
 
 
 def _compared(keyed: DataFrame) -> DataFrame:
@@ -132,7 +141,7 @@ def merged_records(records: DataFrame, links: DataFrame, id_column: str = "event
     groups = linked_groups(links, id_column)
     grouped = records.join(groups.withColumnRenamed("id", id_column), id_column)
     others = [c for c in records.columns if c != id_column]
-    filled = [F.min_by(F.col(c), F.struct(F.col(c).isNull(), F.col(id_column))).alias(c) for c in others]
+    filled = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(id_column))).alias(c) for c in others]
     merged = grouped.groupBy("group").agg(*filled).withColumnRenamed("group", id_column)
     alone = records.join(groups.select(F.col("id").alias(id_column)), id_column, "left_anti")
     return alone.unionByName(merged)
