@@ -72,3 +72,27 @@ def test_exported_lines_are_scanned_once(spark, data_root):
     assert _plan(exports.marked_lines(tables.incident_files(spark, d))).count("ReadSchema") == 1
     audit = jobs.file_audit(spark, d)
     assert audit.inputFiles() and not any("incident_files" in path for path in audit.inputFiles())
+
+
+def test_cleaning_reads_each_raw_row_once(spark, scratch):
+    from riskweave.plans import jobs
+    # eventid, nkill, summary, resolution, success: repeats, nulls, spaces, rows that differ only in free text, columns without a value
+    rows = [("1", "2", "a", None, None), ("1", " 2 ", "a", None, None), ("1", "2", "b", None, None),
+            (None, None, None, None, None), (None, "x", None, None, None), ("", "3.0", None, None, None)]
+    schema = "eventid string, nkill string, summary string, resolution string, success string"
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    raw = spark.createDataFrame(rows, schema).mapInPandas(count, schema)
+    cleaned, audit = jobs.run_cleaning_job(spark, raw, scratch + "/cleaned")
+    assert read.value == len(rows)
+    assert cleaned.columns == ["eventid", "nkill", "success"]
+    assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(
+        [("1", 2, None), ("1", 2, None), (None, 0, None), ("", 0, None)], key=str)
+    assert tuple(audit.first()) == (6, 5, 4)
+    cleaned, audit = jobs.run_cleaning_job(spark, spark.createDataFrame([], schema), scratch + "/none")
+    assert cleaned.columns == ["nkill", "success"] and tuple(audit.first()) == (0, 5, 0)
