@@ -96,3 +96,22 @@ def test_cleaning_reads_each_raw_row_once(spark, scratch):
     assert tuple(audit.first()) == (6, 5, 4)
     cleaned, audit = jobs.run_cleaning_job(spark, spark.createDataFrame([], schema), scratch + "/none")
     assert cleaned.columns == ["nkill", "success"] and tuple(audit.first()) == (0, 5, 0)
+
+
+def test_cleaning_counts_rows_without_reading_its_output(spark, scratch, monkeypatch):
+    from riskweave.plans import jobs
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def read_back(*args, found=jobs.csv_io.read_csv_folder):
+        return found(*args).mapInArrow(count, args[-1])
+
+    monkeypatch.setattr(jobs.csv_io, "read_csv_folder", read_back)
+    raw = spark.createDataFrame([("1", "2"), ("1", "2"), ("2", None), (None, None)], "eventid string, nkill string")
+    cleaned, audit = jobs.run_cleaning_job(spark, raw, scratch + "/cleaned")
+    assert tuple(audit.first()) == (4, 2, 3) and read.value == 0
+    assert cleaned.count() == 3 == read.value
