near_repeat_attacks: both sides of a join share the copies of points

Symptom: with 344,850 incidents in 0.08 GB, the query shuffled 318 MB.
Evidence: 161 MB of that went into the join of points near in space and time. One side sent a single copy of each point there, the other sixteen: two for each of four axes.
Fix: along an axis it doesn't matter which of two points is looked for in its own cell and which in the two nearest ones. Each side now takes two axes, so it sends four copies. The pairs compared stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 542 -> 394 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 327 -> 202 MB; at 6 GB of input CPU 3270 -> 2358 s, shuffle 24.02 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 566 -> 404 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 327 -> 202 MB.

@@ -108,6 +108,32 @@ def _band(value: Column, edges: tuple[int, ...]) -> Column:
     return F.coalesce(*[F.when(value <= e, F.lit(e)) for e in edges])
 
 
+def in_cells(points: DataFrame, km: int | None = None, days: int | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``points`` as two sides a and b, each dealt out to cells, and the columns that name a cell.
+
+    Cells are cubes over twice as wide as ``km``, spans of over ``days``, or both.
+    If b is up to ``km`` away from a, and on the same day or up to ``days`` later,
+    the two share exactly one cell.  Along each axis one side stands in its own
+    cell and the other in the two it may be near.  The sides take turns at that,
+    so each has four copies of a point at most; one side alone would need sixteen.
+    """
+    a = b = points
+    cell = []
+    if km is not None:
+        edge = 2 * km + 1
+        for c in "xyz":
+            own, first = F.floor(F.col(c) / edge), F.floor(F.col(c) / edge - 0.5)
+            both = F.explode(F.array(first, first + 1))
+            a = a.withColumn(f"c{c}", both if c == "z" else own)
+            b = b.withColumn(f"c{c}", own if c == "z" else both)
+            cell.append(f"c{c}")
+    if days is not None:
+        own = F.floor(F.col("day") / (days + 1))
+        a, b = a.withColumn("span", F.explode(F.array(own, own + 1))), b.withColumn("span", own)
+        cell.append("span")
+    return a, b, cell
+
+
 def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BANDS,
                         day_bands: tuple[int, ...] = DAY_BANDS) -> DataFrame:
     """Pairs of incidents close in space and time, against what chance gives.
@@ -118,43 +144,32 @@ def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BAN
     from how many near partners each incident has in space, and each date in
     time, so no date is ever dealt out.
 
-    Incidents at one place on one day are counted as one point.  Points meet in
-    cubes over twice as wide as the largest distance, so that what is near a
-    point lies in eight of them, and in spans of days.  Both sides of these joins
-    grow with the incidents, so neither is ever sent to all tasks.
+    Incidents at one place on one day are counted as one point, and points meet
+    in cells.  Both sides of these joins grow with the incidents, so neither is
+    ever sent to all tasks.
     """
     points = materialize(_on_sphere(incidents).groupBy("day", "x", "y", "z").agg(F.count("*").alias("n")))
     spark = incidents.sparkSession
     places = points.groupBy("x", "y", "z").agg(F.sum("n").alias("n"))
     dates = points.groupBy("day").agg(F.sum("n").alias("n"))
-    edge, span = 2 * km_bands[-1] + 1, day_bands[-1] + 1
 
-    def met(points: DataFrame, *, space: bool, time: bool) -> DataFrame:
+    def met(points: DataFrame, km: int | None = None, days: int | None = None) -> DataFrame:
         """Pairs of points a and b, each with itself too, that may be near; in time, b is never before a."""
-        a = b = points
-        if space:
-            a = a.withColumns({f"c{c}": F.floor(F.col(c) / edge) for c in "xyz"})
-            for c in "xyz":
-                first = F.floor(F.col(c) / edge - 0.5)
-                b = b.withColumn(f"c{c}", F.explode(F.array(first, first + 1)))
-        if time:
-            here = F.floor(F.col("day") / span)
-            a, b = a.withColumn("span", here), b.withColumn("span", F.explode(F.array(here - 1, here)))
-        keys = [*("cx", "cy", "cz") * space, *("span",) * time]
-        return a.alias("a").join(b.alias("b").hint("merge"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys])
+        a, b, cell = in_cells(points, km, days)
+        return a.alias("a").join(b.alias("b").hint("merge"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cell])
 
     same_place = (F.col("a.x") == F.col("b.x")) & (F.col("a.y") == F.col("b.y")) & (F.col("a.z") == F.col("b.z"))
     later = F.col("b.day") - F.col("a.day")
     in_space, in_days = _distance_band(km_bands), F.when(later >= 0, _band(later, day_bands))
-    partners = (met(places, space=True, time=False).withColumn("km", in_space).where("km is not null")
+    partners = (met(places, km=km_bands[-1]).withColumn("km", in_space).where("km is not null")
                 .groupBy("km", "a.x", "a.y", "a.z")
                 .agg(F.first("a.n").alias("n"), (F.sum("b.n") - F.max(same_place.cast("long"))).alias("near")))
     # Points of one day meet in both orders, others in one.
     pairs = F.when(later > 0, F.col("a.n") * F.col("b.n") * 2).otherwise(F.col("a.n") * (F.col("b.n") - same_place.cast("long")))
-    observed = (met(points, space=True, time=True).withColumns({"km": in_space, "days": in_days})
+    observed = (met(points, km_bands[-1], day_bands[-1]).withColumns({"km": in_space, "days": in_days})
                 .where("km is not null and days is not null").groupBy("km", "days").agg(F.sum(pairs).alias("pairs")))
 
-    near_dates = met(dates, space=False, time=True).withColumn("days", in_days).where("days is not null")
+    near_dates = met(dates, days=day_bands[-1]).withColumn("days", in_days).where("days is not null")
     both_ways = near_dates.select("days", F.explode(F.array(
         F.struct(F.col("a.day").alias("day"), F.col("a.n").alias("n"), (F.col("b.n") - (later == 0).cast("long")).alias("m")),
         F.when(later > 0, F.struct(F.col("b.day").alias("day"), F.col("b.n").alias("n"), F.col("a.n").alias("m"))))).alias("of"))
