near_repeat_attacks: cells have one number instead of four columns

Symptom: the joins of near points sent and sorted four columns per row only to name the cell where points meet.
Evidence: with 344,850 incidents, 165 of 237 MB shuffled were copies of points on their way to those cells. Sorting compared column after column, since the first one is the same for very many points.
Fix: a cell gets one whole number, made from its place along each axis, and the joins use that as their only key.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 542 -> 394 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 327 -> 202 MB; at 6 GB of input CPU 3270 -> 2358 s, shuffle 24.02 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 566 -> 404 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 327 -> 202 MB.

@@ -108,8 +108,8 @@ def _band(value: Column, edges: tuple[int, ...]) -> Column:
     return F.coalesce(*[F.when(value <= e, F.lit(e)) for e in edges])
 
 
-def in_cells(points: DataFrame, km: int | None = None, days: int | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
-    """``points`` as two sides a and b, each dealt out to cells, and the columns that name a cell.
+def in_cells(points: DataFrame, km: int | None = None, days: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``points`` as two sides a and b, each dealt out to numbered cells.
 
     Cells are cubes over twice as wide as ``km``, spans of over ``days``, or both.
     If b is up to ``km`` away from a, and on the same day or up to ``days`` later,
@@ -118,20 +118,21 @@ def in_cells(points: DataFrame, km: int | None = None, days: int | None = None)
     so each has four copies of a point at most; one side alone would need sixteen.
     """
     a = b = points
-    cell = []
+    cell = F.lit(0)
+    if days is not None:
+        own = F.floor(F.col("day") / (days + 1))
+        a, b = a.withColumn("span", F.explode(F.array(own, own + 1))), b.withColumn("span", own)
+        cell = F.col("span")
     if km is not None:
         edge = 2 * km + 1
+        half = int(EARTH_KM / edge) + 2  # cubes from the centre to beyond the surface
         for c in "xyz":
             own, first = F.floor(F.col(c) / edge), F.floor(F.col(c) / edge - 0.5)
             both = F.explode(F.array(first, first + 1))
             a = a.withColumn(f"c{c}", both if c == "z" else own)
             b = b.withColumn(f"c{c}", own if c == "z" else both)
-            cell.append(f"c{c}")
-    if days is not None:
-        own = F.floor(F.col("day") / (days + 1))
-        a, b = a.withColumn("span", F.explode(F.array(own, own + 1))), b.withColumn("span", own)
-        cell.append("span")
-    return a, b, cell
+            cell = cell * (2 * half) + F.col(f"c{c}") + half
+    return a.select(*points.columns, cell.alias("cell")), b.select(*points.columns, cell.alias("cell"))
 
 
 def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BANDS,
@@ -155,8 +156,8 @@ def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BAN
 
     def met(points: DataFrame, km: int | None = None, days: int | None = None) -> DataFrame:
         """Pairs of points a and b, each with itself too, that may be near; in time, b is never before a."""
-        a, b, cell = in_cells(points, km, days)
-        return a.alias("a").join(b.alias("b").hint("merge"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cell])
+        a, b = in_cells(points, km, days)
+        return a.alias("a").join(b.alias("b").hint("merge"), F.col("a.cell") == F.col("b.cell"))
 
     same_place = (F.col("a.x") == F.col("b.x")) & (F.col("a.y") == F.col("b.y")) & (F.col("a.z") == F.col("b.z"))
     later = F.col("b.day") - F.col("a.day")

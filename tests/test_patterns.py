@@ -140,8 +140,8 @@ def test_near_points_share_one_cell_and_few_copies_are_sent(spark):
     rows += [(150, None, 1.0, 2.0, 3.0), (151, 3, None, 2.0, 3.0), (152, 29, 101.0, 0.0, -50.5)]
     points = spark.createDataFrame(rows, "id int, day int, x double, y double, z double")
     near = [(p[0], q[0]) for p in rows for q in rows if None not in p + q and 0 <= q[1] - p[1] <= 28 and math.dist(p[2:], q[2:]) <= 50]
-    a, b, cell = places.in_cells(points, 50, 28)
-    met = Counter(map(tuple, a.alias("a").join(b.alias("b"), cell).select("a.id", "b.id").collect()))
+    a, b = places.in_cells(points, 50, 28)
+    met = Counter(map(tuple, a.alias("a").join(b.alias("b"), "cell").select("a.id", "b.id").collect()))
     assert len(near) > 160 and all(met[pair] == 1 for pair in near)
     assert set(met.values()) == {1} and not {150, 151} & {i for pair in met for i in pair}
     assert a.count() + b.count() == 8 * len(rows)
