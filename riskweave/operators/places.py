near_repeat_attacks: partners of a place are summed in one row

Symptom: after the join of near places, a place travelled once for each distance band, with its coordinates every time.
Evidence: with 344,850 incidents, 303,029 places became 937,877 rows or 31 MB in that shuffle, of 199 MB in all.
Fix: the sum of each band has a column of its own, so one row per place and task is enough. Dates are summed in the same way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 542 -> 394 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 327 -> 202 MB; at 6 GB of input CPU 3270 -> 2358 s, shuffle 24.02 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 566 -> 404 s, shuffle 4.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 327 -> 202 MB.

@@ -162,9 +162,12 @@ def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BAN
     same_place = (F.col("a.x") == F.col("b.x")) & (F.col("a.y") == F.col("b.y")) & (F.col("a.z") == F.col("b.z"))
     later = F.col("b.day") - F.col("a.day")
     in_space, in_days = _distance_band(km_bands), F.when(later >= 0, _band(later, day_bands))
+
+    def by_band(band: str, edges: tuple[int, ...], partners: Column) -> list[Column]:
+        return [F.sum(F.when(F.col(band) == e, partners)).alias(f"near{e}") for e in edges]
+
     partners = (met(places, km=km_bands[-1]).withColumn("km", in_space).where("km is not null")
-                .groupBy("km", "a.x", "a.y", "a.z")
-                .agg(F.first("a.n").alias("n"), (F.sum("b.n") - F.max(same_place.cast("long"))).alias("near")))
+                .groupBy("a.x", "a.y", "a.z", "a.n").agg(*by_band("km", km_bands, F.col("b.n") - same_place.cast("long"))))
     # Points of one day meet in both orders, others in one.
     pairs = F.when(later > 0, F.col("a.n") * F.col("b.n") * 2).otherwise(F.col("a.n") * (F.col("b.n") - same_place.cast("long")))
     observed = (met(points, km_bands[-1], day_bands[-1]).withColumns({"km": in_space, "days": in_days})
@@ -174,21 +177,20 @@ def near_repeat_attacks(incidents: DataFrame, km_bands: tuple[int, ...] = KM_BAN
     both_ways = near_dates.select("days", F.explode(F.array(
         F.struct(F.col("a.day").alias("day"), F.col("a.n").alias("n"), (F.col("b.n") - (later == 0).cast("long")).alias("m")),
         F.when(later > 0, F.struct(F.col("b.day").alias("day"), F.col("b.n").alias("n"), F.col("a.n").alias("m"))))).alias("of"))
-    in_time = (both_ways.where("of is not null").groupBy("days", "of.day")
-               .agg(F.first("of.n").alias("n"), F.sum("of.m").alias("near")))
+    in_time = both_ways.where("of is not null").groupBy("of.day", "of.n").agg(*by_band("days", day_bands, F.col("of.m")))
 
-    def degrees(found: DataFrame, band: str) -> dict[int, tuple[int, int]]:
+    def degrees(found: DataFrame, edges: tuple[int, ...]) -> dict[int, tuple[int, int]]:
         """Ordered pairs, and ordered pairs of pairs that share their first incident, by band."""
-        near = F.col("near").cast("decimal(19,0)")
-        sums = found.groupBy(band).agg(F.sum(F.col("n") * near).alias("one"), F.sum(F.col("n") * near * (near - 1)).alias("two"))
-        return {r[band]: (int(r["one"]), int(r["two"])) for r in sums.collect()}
+        near = [F.col(f"near{e}").cast("decimal(19,0)") for e in edges]
+        sums = found.agg(*[F.sum(F.col("n") * m) for m in near], *[F.sum(F.col("n") * m * (m - 1)) for m in near]).first()
+        return {e: (int(one or 0), int(two or 0)) for e, one, two in zip(edges, sums, sums[len(edges):])}
 
     total = points.agg(F.sum("n")).first()[0] or 0
-    space, time = degrees(partners, "km"), degrees(in_time, "days")
+    space, time = degrees(partners, km_bands), degrees(in_time, day_bands)
     seen = {(r["km"], r["days"]): r["pairs"] // 2 for r in observed.collect()}  # nine rows at most
     rows = []
     for km, days in product(km_bands, day_bands):
-        mean, variance = dealt_anew(total, *space.get(km, (0, 0)), *time.get(days, (0, 0)))
+        mean, variance = dealt_anew(total, *space[km], *time[days])
         deviation = sqrt(variance)
         pairs = seen.get((km, days), 0)
         rows.append((km, days, pairs, float(mean), deviation, float(pairs - mean) / deviation if deviation else None))
